@@ -32,7 +32,9 @@ from loanbook.functions import (
 from loanbook.operators.rows import distinct_rows, latest_pull
 from loanbook.operators.rules import rate_range, scorecard_hundredths
 
-DEFAULTED = F.coalesce(F.col("default_flag"), F.lit(False))
+def defaulted() -> F.Column:
+    """The loan defaulted; a NULL flag counts as not defaulted."""
+    return F.coalesce(F.col("default_flag"), F.lit(False))
 
 
 def _cents(c: str) -> F.Column:
@@ -52,7 +54,7 @@ def default_rate_by_segment(loans: DataFrame, applicants: DataFrame) -> DataFram
         .groupBy("applicant_id", "loan_type")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            count_where(DEFAULTED).alias("d"),
+            count_where(defaulted()).alias("d"),
             F.sum(_cents("loan_amount")).alias("amt"),
             F.count("loan_amount").alias("amt_n"),
         )
@@ -84,7 +86,7 @@ def credit_band_analysis(loans: DataFrame, bureau: DataFrame) -> DataFrame:
         .groupBy("applicant_id")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            count_where(DEFAULTED).alias("d"),
+            count_where(defaulted()).alias("d"),
             F.sum(_cents("interest_rate")).alias("rate"),
             F.count("interest_rate").alias("rate_n"),
         )
@@ -113,7 +115,7 @@ def credit_band_analysis(loans: DataFrame, bureau: DataFrame) -> DataFrame:
 def _officer_book(loans: DataFrame) -> DataFrame:
     return approved_loans(loans).groupBy("officer_id").agg(
         F.count(F.lit(1)).alias("n"),
-        count_where(DEFAULTED).alias("d"),
+        count_where(defaulted()).alias("d"),
         F.sum(_cents("loan_amount")).alias("amt"),
         F.count("loan_amount").alias("amt_n"),
         F.sum(_cents("interest_rate")).alias("rate"),
@@ -201,7 +203,7 @@ def repayment_behavior(loans: DataFrame, repayments: DataFrame) -> DataFrame:
 
 def monthly_default_counts(loans: DataFrame) -> DataFrame:
     return loans.groupBy(first_of_month("application_date").alias("loan_month")).agg(
-        F.count(F.lit(1)).alias("total_loans"), count_where(DEFAULTED).alias("defaults")
+        F.count(F.lit(1)).alias("total_loans"), count_where(defaulted()).alias("defaults")
     )
 
 
@@ -301,7 +303,7 @@ def portfolio_default_rate(loans: DataFrame) -> DataFrame:
     """One row: total_loans, defaults, default_rate_pct; (0, NULL, NULL) when empty."""
     agg = distinct_rows(loans, "loan_id").agg(
         F.count(F.lit(1)).alias("total_loans"),
-        F.sum(DEFAULTED.cast("long")).alias("defaults"),
+        F.sum(defaulted().cast("long")).alias("defaults"),
     )
     return agg.select("total_loans", "defaults", pct("defaults", "total_loans").alias("default_rate_pct"))
 
@@ -333,11 +335,11 @@ def default_rate_by_loan_sequence(loans: DataFrame) -> DataFrame:
         d.withColumn("seq", F.row_number().over(order))
         .filter(F.col("seq") <= len(SEQ_GROUPS))
         .groupBy(F.col("seq").cast("string").alias("seq_group"))
-        .agg(F.count(F.lit(1)).alias("loans"), count_where(DEFAULTED).alias("defaults"))
+        .agg(F.count(F.lit(1)).alias("loans"), count_where(defaulted()).alias("defaults"))
     )
     # The 4+ row is all loans minus the first three of each applicant: the
     # totals plus the early counts with their signs flipped, summed.
-    later = d.select(F.lit(1).alias("loans"), DEFAULTED.cast("long").alias("defaults")).unionByName(
+    later = d.select(F.lit(1).alias("loans"), defaulted().cast("long").alias("defaults")).unionByName(
         early.select((-F.col("loans")).alias("loans"), (-F.col("defaults")).alias("defaults"))
     ).agg(F.sum("loans").alias("loans"), F.sum("defaults").alias("defaults"))
     later = later.select(F.lit("4+").alias("seq_group"), "loans", "defaults")
@@ -357,7 +359,7 @@ def applicant_exposure(loans: DataFrame, applicants: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("loans"),
         F.sum("loan_amount").alias("total_amount"),
         count_where(s == "approved").alias("active"),
-        count_where(DEFAULTED).alias("defaulted"),
+        count_where(defaulted()).alias("defaulted"),
         count_where(s == "denied").alias("denied"),
         F.min("application_date").alias("first_application"),
         F.max("application_date").alias("last_application"),

@@ -18,20 +18,19 @@ production deployment runs the same queries with a processing-time trigger.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from loanbook.functions import first_of_month, pct, status_key
 from loanbook.operators.cleaning import clean_loans
 from loanbook.operators.scores import DEFAULT_INGEST_TIME, SCORE_COLUMNS, score_rules
 from loanbook.schema import SCHEMAS
-from loanbook.session import run_dir
+from loanbook.session import run_dir, ship_package
 from loanbook.sources import table_path
+from loanbook.streaming.state import ALERT_SCHEMA, ALERT_STATE, missed_alerts
 
 FILES_PER_TRIGGER = 1
 
@@ -135,45 +134,18 @@ def stream_repayment_counts(source: DataFrame, target: str, checkpoint: str) ->
     return update_stream(per_loan, target, checkpoint, ["loan_id"])
 
 
-ALERT_AT = 3
-ALERT_SCHEMA = "loan_id long, alert_due date, missed_so_far long, first_alert boolean"
-ALERT_STATE = "missed long, earliest array<date>, alerted boolean"
-
-
-def _missed_alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per loan: count missed rows and keep the three earliest due dates seen.
-
-    State is bounded: a count, three dates and a flag per loan.
-    """
-    if state.exists:
-        missed, earliest, alerted = state.get
-        earliest = list(earliest)
-    else:
-        missed, earliest, alerted = 0, [], False
-    for pdf in batches:
-        missed += len(pdf)
-        earliest = sorted(list(earliest) + list(pdf["due_date"].nsmallest(ALERT_AT)))[:ALERT_AT]
-    state.update((missed, earliest, alerted or missed >= ALERT_AT))
-    if missed >= ALERT_AT:
-        yield pd.DataFrame({
-            "loan_id": [key[0]],
-            "alert_due": [earliest[ALERT_AT - 1]],
-            "missed_so_far": [missed],
-            "first_alert": [not alerted],
-        })
-
-
 def stream_missed_alerts(source: DataFrame, target: str, alerts: str, checkpoint: str) -> StreamingQuery:
     """One alert per loan when its third missed instalment arrives.
 
     ``alerts`` receives each loan's alert once, in the batch where its third
     missed row arrives; ``target`` keeps the running totals per loan.
     """
+    ship_package(source.sparkSession)
     missed = source.dropDuplicates(["repayment_id"]).filter(
         F.coalesce(status_key("payment_status") == "missed", F.lit(False))
     ).select("loan_id", "due_date")
     updates = missed.groupBy("loan_id").applyInPandasWithState(
-        _missed_alerts, ALERT_SCHEMA, ALERT_STATE, "update", GroupStateTimeout.NoTimeout
+        missed_alerts, ALERT_SCHEMA, ALERT_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:

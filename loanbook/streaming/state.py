@@ -1,0 +1,41 @@
+"""Per-key state functions run by Python workers for stateful streams.
+
+Kept free of Spark column expressions so workers import only pandas.
+"""
+
+from __future__ import annotations
+
+import heapq
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+ALERT_AT = 3
+ALERT_SCHEMA = "loan_id long, alert_due date, missed_so_far long, first_alert boolean"
+ALERT_STATE = "missed long, earliest array<date>, alerted boolean"
+
+
+def missed_alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per loan: count missed rows and keep the three earliest due dates seen.
+
+    State is bounded whatever the loan's size: a count, three dates and a
+    flag. Emits the loan's current totals once it has three missed rows;
+    ``first_alert`` is true only in the batch that crosses the threshold.
+    """
+    if state.exists:
+        missed, earliest, alerted = state.get
+        earliest = list(earliest)
+    else:
+        missed, earliest, alerted = 0, [], False
+    for pdf in batches:
+        missed += len(pdf)
+        earliest = heapq.nsmallest(ALERT_AT, earliest + heapq.nsmallest(ALERT_AT, pdf["due_date"].tolist()))
+    state.update((missed, earliest, alerted or missed >= ALERT_AT))
+    if missed >= ALERT_AT:
+        yield pd.DataFrame({
+            "loan_id": [key[0]],
+            "alert_due": [earliest[ALERT_AT - 1]],
+            "missed_so_far": [missed],
+            "first_alert": [not alerted],
+        })
