@@ -36,19 +36,16 @@ def audit_sample(loans: DataFrame, fraction: float = 0.01, seed: int = 17) -> Da
     sizes = sizes.withColumn(
         "_t", F.least(F.lit(1.0), (F.col("_k") + 8 * F.sqrt("_k") + 16) / F.col("_m"))
     )
-    tagged = ids.join(sizes, "officer_id")
     admitted = F.col("_u") <= F.col("_t")
-    cand = tagged.filter(admitted)
     # Counted over every loan, so an officer with no candidate at all is short too.
-    short = (
-        tagged.groupBy("officer_id", "_k")
+    shortfall = (
+        ids.join(sizes, "officer_id")
+        .groupBy("officer_id")
         .agg(F.count_if(admitted).alias("_c"))
-        .filter(F.col("_c") < F.col("_k"))
-        .select("officer_id")
-    )
-    cand = cand.join(short, "officer_id", "left_anti").unionByName(
-        tagged.join(short, "officer_id", "left_semi")
     )
+    # One row per officer: bounded by the roster, so it joins as a broadcast.
+    officers = sizes.join(shortfall, "officer_id").withColumn("_short", F.col("_c") < F.col("_k"))
+    cand = ids.join(F.broadcast(officers), "officer_id").filter(admitted | F.col("_short"))
     order = Window.partitionBy("officer_id").orderBy("_u", "loan_id")
     ranked = cand.withColumn("_r", F.row_number().over(order))
     return ranked.filter(F.col("_r") <= F.col("_k")).select("loan_id", "officer_id")
