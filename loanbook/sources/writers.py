@@ -8,8 +8,7 @@ started again leaves each table written exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -32,16 +31,13 @@ def committed(spark: SparkSession, path: str) -> bool:
 def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Write ``df`` as Parquet at ``path`` unless a finished write is there.
 
-    Returns the rows written, counted by an ``Observation`` during the write
-    itself, or the rows already there when the write is skipped.
+    Returns the rows at ``path``. The count is read back from the committed
+    files, which Parquet answers from its footers without scanning the data.
     """
     spark = df.sparkSession
-    if committed(spark, path):
-        return spark.read.parquet(path).count()
-    obs = Observation("rows_written")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return int(obs.get["rows"])
+    if not committed(spark, path):
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+    return spark.read.parquet(path).count()
