@@ -8,7 +8,7 @@ from loanbook.sources.tables import (
     read_table,
     table_path,
 )
-from loanbook.sources.writers import path_exists, write_once
+from loanbook.sources.writers import path_exists, write_jdbc, write_once
 
 __all__ = [
     "apply_defaults",
@@ -19,5 +19,6 @@ __all__ = [
     "read_portfolio",
     "read_table",
     "table_path",
+    "write_jdbc",
     "write_once",
 ]

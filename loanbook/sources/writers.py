@@ -41,3 +41,19 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
     return spark.read.parquet(path).count()
+
+
+JDBC_BATCH_ROWS = 500
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
+               batch_rows: int = JDBC_BATCH_ROWS, partitions: int | None = None) -> int:
+    """Append ``df`` to a database table over JDBC, ``batch_rows`` rows per batch.
+
+    Each partition writes over its own connection, so ``partitions`` bounds the
+    concurrent connections the database sees. Returns the rows appended.
+    """
+    out = df.repartition(partitions) if partitions else df
+    opts = {"batchsize": str(batch_rows), **(properties or {})}
+    out.write.mode("append").options(**opts).jdbc(url, table)
+    return df.sparkSession.read.options(**(properties or {})).jdbc(url, table).count()
