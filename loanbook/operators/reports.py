@@ -505,3 +505,37 @@ def pricing_exceptions_by_officer(loans: DataFrame, bureau: DataFrame, officers:
         "officer_id", "checked", "below", "above",
         pct(F.col("below") + F.col("above"), "checked").alias("exception_pct"),
     )
+
+
+TOP_OFFICERS = 3
+
+
+def officer_book_concentration(loans: DataFrame, officers: DataFrame, top: int = TOP_OFFICERS) -> DataFrame:
+    """How concentrated each region's approved book is among its officers.
+
+    Per region (as cleaned): officers with approved loans, approved loans and
+    amount, the share of the amount held by the ``top`` largest books, and the
+    Herfindahl index of officer shares (1 when one officer holds everything).
+    Works on one row per officer, so the windows stay small.
+    """
+    book = _officer_book(loans).join(
+        officers.select("officer_id", tidy_text("region").alias("region")), "officer_id"
+    )
+    region = Window.partitionBy("region")
+    size_rank = F.row_number().over(Window.partitionBy("region").orderBy(F.desc("amt"), "officer_id"))
+    shares = book.withColumn("_total", F.sum("amt").over(region)).withColumn("_rank", size_rank)
+    g = shares.groupBy("region").agg(
+        F.count(F.lit(1)).alias("officers"),
+        F.sum("n").alias("approved_loans"),
+        F.first("_total").alias("_total"),
+        F.sum(F.when(F.col("_rank") <= top, F.col("amt"))).alias("_top"),
+        F.sum((F.col("amt").cast("double") / F.col("_total").cast("double")) ** 2).alias("_hhi"),
+    )
+    return g.select(
+        "region",
+        "officers",
+        "approved_loans",
+        (F.col("_total").cast("decimal(38,0)") / 100).cast("decimal(22,2)").alias("approved_amount"),
+        pct("_top", "_total").alias("top_share_pct"),
+        F.round("_hhi", 4).alias("hhi"),
+    ).orderBy("region")

@@ -87,6 +87,10 @@ def expected_loss_by_segment(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def officer_book_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return reports.officer_book_concentration(_t(spark, root, "loans"), _t(spark, root, "loan_officer"))
+
+
 def pricing_exceptions_by_officer(spark: SparkSession, root: str) -> DataFrame:
     return reports.pricing_exceptions_by_officer(
         _t(spark, root, "loans"), _t(spark, root, "credit_bureau"), _t(spark, root, "loan_officer")

@@ -115,3 +115,14 @@ def test_repayment_schedule(t):
     assert [r.instalment for r in first if r.past_default_cutoff] == list(range(5, 13))
     to_date = rules.repayment_schedule(t["loans"], as_of=dt.date(2021, 3, 1))
     assert to_date.filter("loan_id = 1").count() == 1
+
+
+def test_officer_book_concentration(t):
+    got = {r.region: r for r in reports.officer_book_concentration(t["loans"], t["loan_officer"]).collect()}
+    assert set(got) == {"North"}
+    north = got["North"]
+    assert (north.officers, north.approved_loans) == (2, 4)
+    assert north.approved_amount == Decimal("4340000.00")
+    assert north.top_share_pct == 100.0
+    shares = [3240000 / 4340000, 1100000 / 4340000]
+    assert north.hhi == round(sum(x * x for x in shares), 4)
