@@ -10,6 +10,6 @@ j AS (
                 WHEN b.credit_score < 650 THEN 4.0 WHEN b.credit_score < 750 THEN 2.0 ELSE 0.0 END AS hi
     FROM l JOIN credit_bureau b ON l.applicant_id = b.applicant_id
 )
-SELECT loan_id, bureau_id, base + lo AS rate_min, base + hi AS rate_max,
+SELECT loan_id, bureau_id, CAST(base + lo AS DOUBLE) AS rate_min, CAST(base + hi AS DOUBLE) AS rate_max,
        rate BETWEEN base + lo AND base + hi AS rate_in_range
 FROM j
