@@ -1,9 +1,10 @@
 """Reading, conforming and writing portfolio tables, and surrogate keys."""
 
-from loanbook.sources.keys import assign_keys, key_high_water
+from loanbook.sources.keys import assign_keys, key_high_water, key_high_waters
 from loanbook.sources.tables import (
     apply_defaults,
     conform_schema,
+    read_jdbc_table,
     read_portfolio,
     read_table,
     table_path,
@@ -15,7 +16,9 @@ __all__ = [
     "assign_keys",
     "conform_schema",
     "key_high_water",
+    "key_high_waters",
     "path_exists",
+    "read_jdbc_table",
     "read_portfolio",
     "read_table",
     "table_path",

@@ -18,6 +18,17 @@ def key_high_water(df: DataFrame, key: str) -> DataFrame:
     return df.agg(F.coalesce(F.max(key), F.lit(0)).cast("long").alias("high_water"))
 
 
+def key_high_waters(tables: dict[str, DataFrame]) -> DataFrame:
+    """(tbl, high_water) for every table given, by its primary key."""
+    from functools import reduce
+
+    from loanbook.schema import KEYS
+
+    frames = [key_high_water(df, KEYS[name]).select(F.lit(name).alias("tbl"), "high_water")
+              for name, df in tables.items()]
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
 def assign_keys(
     df: DataFrame,
     key: str,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanbook.schema import SCHEMAS
+from loanbook.schema import KEYS, SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -32,6 +32,34 @@ def read_portfolio(spark: SparkSession, root: str, names: Iterable[str] | None =
     return {n: read_table(spark, root, n) for n in names}
 
 
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    lower: int,
+    upper: int,
+    partitions: int,
+    properties: dict[str, str] | None = None,
+    source_table: str | None = None,
+) -> DataFrame:
+    """Scan a portfolio table over JDBC in ``partitions`` parallel key ranges.
+
+    The table's primary key splits [lower, upper] into ranges, one query and
+    one connection per range; the result is conformed to the declared schema.
+    """
+    df = spark.read.jdbc(
+        url,
+        source_table or name,
+        column=KEYS[name],
+        lowerBound=lower,
+        upperBound=upper,
+        numPartitions=partitions,
+        properties=properties or {},
+    )
+    lowered = df.select(*[F.col(c).alias(c.lower()) for c in df.columns])
+    return conform_schema(lowered, name)
+
+
 def conform_schema(df: DataFrame, table: str) -> DataFrame:
     """Keep the table's columns in declared order, drop extras, coerce types.
 

@@ -51,3 +51,15 @@ def test_sorted_outputs_keep_their_order(spark, sf_medium):
     assert months == sorted(months)
     ranks = [r.overall_risk_rank for r in analytics.high_risk_applicants(spark, sf_medium).collect()]
     assert ranks == sorted(ranks)
+
+
+DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "DATE": "date",
+              "BOOLEAN": "boolean", "TIMESTAMP": "timestamp_ntz"}
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_column_names_and_types_match_reference(spark, sf_small, name):
+    got = [(f.name, f.dataType.simpleString()) for f in job(name)(spark, sf_small).schema.fields]
+    described = duck(sf_small).execute(f"DESCRIBE ({SQL[name]})").fetchall()
+    want = [(r[0], DUCK_TYPES.get(r[1], r[1].lower().replace(" ", ""))) for r in described]
+    assert got == want

@@ -13,6 +13,8 @@ from loanbook.sources import (
     assign_keys,
     conform_schema,
     key_high_water,
+    key_high_waters,
+    read_jdbc_table,
     read_table,
     write_jdbc,
     write_once,
@@ -60,3 +62,21 @@ def test_jdbc_round_trip_embedded_derby(spark, scratch_dir):
     rows = spark.createDataFrame([(i, f"n{i}") for i in range(1200)], "officer_id long, full_name string")
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     assert write_jdbc(rows, url, "OFFICERS", props, partitions=2) == 1200
+
+
+def test_jdbc_partitioned_read_conforms(spark, sf_small, scratch_dir):
+    url = f"jdbc:derby:{os.path.join(scratch_dir, 'db2')};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    officers = read_table(spark, sf_small, "loan_officer")
+    write_jdbc(officers, url, "LOAN_OFFICER", props)
+    back = read_jdbc_table(spark, url, "loan_officer", 1, 10, 3, props, source_table="LOAN_OFFICER")
+    assert back.schema == SCHEMAS["loan_officer"]
+    assert back.rdd.getNumPartitions() == 3
+    assert back.exceptAll(officers).count() == 0 and officers.exceptAll(back).count() == 0
+
+
+def test_key_high_waters_per_table(spark, sf_small):
+    from loanbook.sources import read_portfolio
+
+    got = dict(tuple(r) for r in key_high_waters(read_portfolio(spark, sf_small, ["loans", "repayments"])).collect())
+    assert got["loans"] == read_table(spark, sf_small, "loans").agg(F.max("loan_id")).first()[0]
