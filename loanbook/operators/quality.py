@@ -226,7 +226,8 @@ def flag_rows(
     parent table).
     """
     key = KEYS[table]
-    rows = tables[table].distinct()
+    # Keyed de-duplication: the variant count and its join reuse the partitioning.
+    rows = tables[table].repartition(key).distinct()
     variants = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_variants"))
     flagged = rows.join(variants, key, "left").withColumn("_rules", broken_rules(rows, table))
     flagged = flagged.withColumn(

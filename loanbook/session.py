@@ -56,7 +56,8 @@ def build_session(app_name: str = "loanbook", master: str | None = None, **conf:
 
     AQE re-plans joins and shuffles from measured sizes: it turns a join into
     a broadcast only when the measured side is below the threshold, coalesces
-    small shuffle partitions and splits skewed ones.
+    small shuffle partitions and splits skewed ones. Streaming state lives in
+    RocksDB.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -67,6 +68,10 @@ def build_session(app_name: str = "loanbook", master: str | None = None, **conf:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Streaming de-duplication keeps every key seen; RocksDB holds that
+        # state on local disk instead of the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     defaults.update(conf)
     for k, v in defaults.items():
