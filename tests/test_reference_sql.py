@@ -11,7 +11,7 @@ from loanbook.sql import reference_sql
 
 SQL = reference_sql()
 # Queries that gate on validation; the odd tables carry NULL default flags.
-GATED = {"portfolio_transform"}
+GATED = {"portfolio_transform", "affordability_by_band"}
 
 
 def job(name):
