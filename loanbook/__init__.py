@@ -7,7 +7,7 @@ plans it and the same code runs on a laptop or a cluster.
 
 Layout:
 
-- ``loanbook.schema``      table contracts: columns, keys, domains, limits
+- ``loanbook.schema``      table definitions: columns, keys, domains, limits
 - ``loanbook.functions``   column expressions shared by the operators
 - ``loanbook.sources``     typed reads, writes, surrogate keys
 - ``loanbook.operators``   cleaning, features, lending rules, validation,

@@ -1,4 +1,4 @@
-"""External default scores: ingest under the score-table contract, and analysis.
+"""External default scores: ingest under the score table's declared rules, and analysis.
 
 A score row is accepted only when it satisfies every column rule of the
 score table and both its references resolve. Rejected rows keep the first

@@ -1,4 +1,4 @@
-"""Table contracts of the portfolio: column types, keys and constraints.
+"""Table definitions of the portfolio: column types, keys and constraints.
 
 The six tables are loan_officer, applicants, credit_bureau, loans, repayments
 and ml_scores. Their declared constraints (required columns, categorical

@@ -1,4 +1,4 @@
--- Distinct score rows that satisfy the score-table contract; NULL scored_at set to the ingest time.
+-- Distinct score rows that satisfy the score table's declared rules; NULL scored_at set to the ingest time.
 WITH s AS (SELECT DISTINCT * FROM ml_scores),
 single AS (SELECT score_id FROM s GROUP BY score_id HAVING count(*) = 1)
 SELECT score_id, loan_id, applicant_id, default_probability, risk_tier, model_version,
