@@ -143,3 +143,20 @@ def test_skewed_portfolio_matches_reference(spark, skewed_root, name):
     want = duck(skewed_root).execute(reference_sql()[name]).fetchall()
     assert diff_rows(got, want) == []
     assert got or name in {"orphan_references"}
+
+
+def test_amortization_equals_the_balance_recursion(spark, sf_small):
+    rows = analytics.amortization_schedule(spark, sf_small).toPandas()
+    loans = read_table(spark, sf_small, "loans").toPandas().drop_duplicates("loan_id").set_index("loan_id")
+    assert len(rows) > 0
+    for lid, g in rows.groupby("loan_id"):
+        principal0 = float(loans.loc[lid, "loan_amount"])
+        r = float(loans.loc[lid, "interest_rate"]) / 100 / 12
+        bal = principal0
+        for row in g.sort_values("month").itertuples():
+            interest = bal * r
+            paid = row.emi - interest
+            bal -= paid
+            assert abs(row.interest - interest) <= 1e-9 * principal0
+            assert abs(row.principal - paid) <= 1e-9 * principal0
+            assert abs(row.balance - bal) <= 1e-9 * principal0
