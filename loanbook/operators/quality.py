@@ -29,9 +29,6 @@ from loanbook.schema import (
     required_columns,
 )
 
-COUNT_SCHEMA = ["tbl", "column_name", "violations"]
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 

@@ -22,7 +22,6 @@ from loanbook.functions import (
     credit_band_report,
     first_of_month,
     half_up_int,
-    half_up_mean,
     half_up_quotient,
     income_band_strict,
     pct,
