@@ -95,6 +95,17 @@ def read_current(spark: SparkSession, target: str, key: list[str]) -> DataFrame:
     return out.drop("_batch")
 
 
+def compact_updates(spark: SparkSession, target: str, key: list[str], out: str) -> int:
+    """Fold the batch folders of an update stream into one current table at ``out``.
+
+    Run it periodically: readers then scan ``out`` (plus any batches written
+    after it) instead of every batch since the stream started. Returns rows.
+    """
+    from loanbook.sources import write_once
+
+    return write_once(read_current(spark, target, key), out)
+
+
 # Loans ------------------------------------------------------------------
 
 def stream_loan_load(source: DataFrame, target: str, checkpoint: str) -> StreamingQuery:

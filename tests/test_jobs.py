@@ -135,3 +135,13 @@ def test_streams_restart_without_repeats(spark, sf_small, scratch_dir):
     streaming.run_available(streaming.stream_missed_alerts(src(), out, alerts, ckpt))
     sink = spark.read.parquet(alerts)
     assert sink.count() == sink.select("loan_id").distinct().count() > 0
+
+
+def test_update_stream_compacts_to_current_rows(spark, sf_small, scratch_dir):
+    src = streaming.stream_table(spark, streaming.table_glob(sf_small, "loans"), "loans")
+    out, ckpt = f"{scratch_dir}/monthly", f"{scratch_dir}/ckpt-monthly"
+    streaming.run_available(streaming.stream_monthly_default_rate(src, out, ckpt))
+    n = streaming.compact_updates(spark, out, ["loan_month"], f"{scratch_dir}/monthly-current")
+    current = spark.read.parquet(f"{scratch_dir}/monthly-current")
+    assert n == current.count() == current.select("loan_month").distinct().count()
+    assert current.agg(F.sum("total_loans")).first()[0] == read_table(spark, sf_small, "loans").select("loan_id").distinct().count()
