@@ -145,3 +145,16 @@ def test_update_stream_compacts_to_current_rows(spark, sf_small, scratch_dir):
     current = spark.read.parquet(f"{scratch_dir}/monthly-current")
     assert n == current.count() == current.select("loan_month").distinct().count()
     assert current.agg(F.sum("total_loans")).first()[0] == read_table(spark, sf_small, "loans").select("loan_id").distinct().count()
+
+
+def test_score_book_rerun_appends_no_loan_twice(spark, sf_small, scratch_dir):
+    from loanbook.operators import model
+
+    t = read_portfolio(spark, sf_small)
+    enriched = portfolio.transform_portfolio({n: t[n] for n in LOAD_ORDER}).enriched_loans
+    m = model.train_default_model(enriched)
+    target = f"{scratch_dir}/scores"
+    first = scoring.score_book(m, enriched, t["ml_scores"], target).count()
+    again = scoring.score_book(m, enriched, t["ml_scores"], target)
+    assert again.count() == first == enriched.select("loan_id").distinct().count()
+    assert again.select("score_id").distinct().count() == first
