@@ -228,7 +228,7 @@ def portfolio_load(spark: SparkSession, root: str) -> DataFrame:
               int(v["violations"])) for v in err.violations],
             "check string, tbl string, item string, violations long",
         )
-        report.write.mode("overwrite").parquet(f"{base}/violations")
+        report.write.parquet(f"{base}/violations")
         return spark.createDataFrame([], "tbl string, rows_written long")
 
 

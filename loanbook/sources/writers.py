@@ -28,15 +28,33 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+class PartialOutputError(RuntimeError):
+    """Visible files sit at a target that no finished write committed."""
+
+
+def _visible_files(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [str(st.getPath().getName()) for st in fs.listStatus(p)
+            if not str(st.getPath().getName()).startswith(("_", "."))]
+
+
 def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Write ``df`` as Parquet at ``path`` unless a finished write is there.
 
-    Returns the rows at ``path``. The count is read back from the committed
-    files, which Parquet answers from its footers without scanning the data.
+    Nothing at ``path`` is ever deleted. A stopped write leaves only the
+    committer's hidden staging folder, so the rerun appends and commits; if
+    visible files sit there without a commit marker, the write refuses
+    rather than mix or remove them. Returns the rows at ``path``, read back
+    from the committed files (Parquet answers from its footers).
     """
     spark = df.sparkSession
     if not committed(spark, path):
-        writer = df.write.mode("overwrite")
+        leftover = _visible_files(spark, path)
+        if leftover:
+            raise PartialOutputError(f"{path} holds uncommitted files {leftover[:3]}; move them away first")
+        writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

@@ -6,9 +6,9 @@ declared schema, files in arrival order, and writes through a checkpoint:
 - appends go to a file sink, whose commit log makes each micro-batch's
   output appear exactly once, so a restart neither loses nor repeats rows;
 - running aggregates are kept in Spark's state store and each micro-batch's
-  changed rows are written to a folder named by the batch id. Re-running a
-  batch after a failure overwrites its own folder, so nothing is counted
-  twice; the current table is the latest row per key across batches.
+  changed rows are written to a folder named by the batch id. A batch
+  re-run after a failure finds its folder committed and skips it, so nothing
+  is counted twice; the current table is the latest row per key across batches.
 
 ``run_available`` drives a query over everything present (``availableNow``)
 and waits for it, which is how the batch-style jobs below use them. A
@@ -29,7 +29,7 @@ from loanbook.operators.cleaning import clean_loans
 from loanbook.operators.scores import DEFAULT_INGEST_TIME, SCORE_COLUMNS, score_rules
 from loanbook.schema import SCHEMAS
 from loanbook.session import run_dir, ship_package
-from loanbook.sources import table_path
+from loanbook.sources import table_path, write_once
 from loanbook.streaming.state import ALERT_SCHEMA, ALERT_STATE, missed_alerts
 
 FILES_PER_TRIGGER = 1
@@ -70,9 +70,7 @@ def append_stream(df: DataFrame, target: str, checkpoint: str) -> StreamingQuery
 
 def _batch_writer(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{target}/batch={batch_id}"
-        )
+        write_once(batch.withColumn("_batch", F.lit(batch_id).cast("long")), f"{target}/batch={batch_id}")
     return write
 
 
@@ -101,8 +99,6 @@ def compact_updates(spark: SparkSession, target: str, key: list[str], out: str)
     Run it periodically: readers then scan ``out`` (plus any batches written
     after it) instead of every batch since the stream started. Returns rows.
     """
-    from loanbook.sources import write_once
-
     return write_once(read_current(spark, target, key), out)
 
 
@@ -162,10 +158,8 @@ def stream_missed_alerts(source: DataFrame, target: str, alerts: str, checkpoint
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         tagged = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-        tagged.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
-        tagged.filter("first_alert").drop("first_alert").write.mode("overwrite").parquet(
-            f"{alerts}/batch={batch_id}"
-        )
+        write_once(tagged, f"{target}/batch={batch_id}")
+        write_once(tagged.filter("first_alert").drop("first_alert"), f"{alerts}/batch={batch_id}")
         batch.unpersist()
 
     return (
@@ -231,8 +225,8 @@ def stream_score_ingest(source: DataFrame, loans: DataFrame, applicants: DataFra
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         ok = batch.filter(F.col("reject_rule").isNull()).withColumn("scored_at", scored_at).select(*SCORE_COLUMNS)
-        ok.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
-        batch.filter(F.col("reject_rule").isNotNull()).write.mode("overwrite").parquet(f"{rejects}/batch={batch_id}")
+        write_once(ok, f"{target}/batch={batch_id}")
+        write_once(batch.filter(F.col("reject_rule").isNotNull()), f"{rejects}/batch={batch_id}")
         batch.unpersist()
 
     return (

@@ -80,3 +80,20 @@ def test_key_high_waters_per_table(spark, sf_small):
 
     got = dict(tuple(r) for r in key_high_waters(read_portfolio(spark, sf_small, ["loans", "repayments"])).collect())
     assert got["loans"] == read_table(spark, sf_small, "loans").agg(F.max("loan_id")).first()[0]
+
+
+def test_write_once_finishes_a_stopped_write_and_refuses_stray_files(spark, scratch_dir):
+    import pytest
+
+    from loanbook.sources.writers import PartialOutputError
+
+    stopped = f"{scratch_dir}/stopped"
+    os.makedirs(f"{stopped}/_temporary/0")
+    assert write_once(spark.range(4), stopped) == 4
+    stray = f"{scratch_dir}/stray"
+    os.makedirs(stray)
+    with open(f"{stray}/part-00000.parquet", "wb") as fh:
+        fh.write(b"made up for the test")
+    with pytest.raises(PartialOutputError):
+        write_once(spark.range(4), stray)
+    assert os.listdir(stray) == ["part-00000.parquet"]
