@@ -151,6 +151,10 @@ def vintage_missed_curve(spark: SparkSession, root: str) -> DataFrame:
     return servicing.vintage_missed_curve(_t(spark, root, "loans"), _t(spark, root, "repayments"))
 
 
+def early_payment_default(spark: SparkSession, root: str) -> DataFrame:
+    return servicing.early_payment_default(_t(spark, root, "loans"), _t(spark, root, "repayments"))
+
+
 def first_missed_instalment(spark: SparkSession, root: str) -> DataFrame:
     return servicing.first_missed_instalment(_t(spark, root, "loans"), _t(spark, root, "repayments"))
 

@@ -87,7 +87,7 @@ SKEWED_QUERIES = [
     "default_rate_by_loan_sequence", "applicant_exposure", "collections_queue", "monthly_collections",
     "delinquency_status", "roll_rate_matrix", "schedule_reconciliation", "vintage_missed_curve",
     "duplicate_keys", "orphan_references", "expected_loss_by_segment", "bureau_as_of_application",
-    "stream_missed_alerts", "stream_repayment_counts",
+    "stream_missed_alerts", "stream_repayment_counts", "early_payment_default",
 ]
 
 
