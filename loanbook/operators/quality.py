@@ -204,6 +204,27 @@ def row_rules(table: str) -> dict[str, Column]:
     return rules
 
 
+def check_row_rules(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every per-row rule of every table in one aggregate per table.
+
+    Returns (tbl, check, column_name, violations), where ``check`` is the
+    rule kind (not_null, domain, range, bounds, or a named validation rule).
+    """
+    frames = []
+    for name in SCHEMAS:
+        if name not in tables:
+            continue
+        counted = _count_rows(tables[name], name, row_rules(name), "rule")
+        kind = F.split(F.col("rule"), ":")
+        frames.append(counted.select(
+            "tbl",
+            kind[0].alias("check"),
+            F.coalesce(F.get(kind, 1), F.col("rule")).alias("column_name"),
+            "violations",
+        ))
+    return _union(frames)
+
+
 def broken_rules(df: DataFrame, table: str) -> Column:
     """Array of the row rules a row breaks, in rule order (may be empty)."""
     names = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in row_rules(table).items()]

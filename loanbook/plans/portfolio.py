@@ -66,12 +66,13 @@ def constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
                          F.col("violations").cast("long").alias("violations"))
 
     dups = quality.check_primary_keys(tables).groupBy("tbl").agg(F.count(F.lit(1)).alias("violations"))
+    # Row rules of a table share one scan and one aggregate.
+    rows = quality.check_row_rules(tables).select(
+        "check", "tbl", F.col("column_name").alias("item"), F.col("violations").cast("long").alias("violations")
+    )
     parts = [
         shaped(quality.validate_portfolio(tables), "validation", "rule"),
-        shaped(quality.check_not_null(tables), "not_null", "column_name"),
-        shaped(quality.check_domains(tables), "domain", "column_name"),
-        shaped(quality.check_ranges(tables), "range", "column_name"),
-        shaped(quality.check_type_bounds(tables), "bounds", "column_name"),
+        rows,
         shaped(dups.withColumn("key", F.lit("duplicate_key")), "primary_key", "key"),
         shaped(quality.check_foreign_keys(tables), "foreign_key", "column_name"),
     ]

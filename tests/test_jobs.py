@@ -158,3 +158,13 @@ def test_score_book_rerun_appends_no_loan_twice(spark, sf_small, scratch_dir):
     again = scoring.score_book(m, enriched, t["ml_scores"], target)
     assert again.count() == first == enriched.select("loan_id").distinct().count()
     assert again.select("score_id").distinct().count() == first
+
+
+def test_row_rules_in_one_pass_agree_with_each_check(spark, sf_small):
+    t = read_portfolio(spark, sf_small)
+    combined = {(r.tbl, r.check, r.column_name): r.violations for r in quality.check_row_rules(t).collect()}
+    for check, report in (("not_null", quality.check_not_null(t)), ("domain", quality.check_domains(t)),
+                          ("range", quality.check_ranges(t)), ("bounds", quality.check_type_bounds(t))):
+        for r in report.collect():
+            assert combined[(r.tbl, check, r.column_name)] == r.violations
+    assert combined[("loans", "denied_with_approval", "denied_with_approval")] >= 0
