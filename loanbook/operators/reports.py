@@ -308,11 +308,18 @@ def portfolio_default_rate(loans: DataFrame) -> DataFrame:
 
 
 def loan_preview(loans: DataFrame, applicants: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` joined loans with the smallest loan_id, with applicant name and income."""
-    joined = distinct_rows(loans, "loan_id").join(
-        applicants.select("applicant_id", "full_name", "annual_income"), "applicant_id"
+    """The ``n`` joined loans with the smallest loan_id, with applicant name and income.
+
+    The cut is taken first, over loans whose applicant exists (a semi-join
+    that reads only the key), so names and incomes are joined for ``n`` rows.
+    Applicant ids are unique, so this equals cutting the full join.
+    """
+    known = applicants.select("applicant_id")
+    top = distinct_rows(loans, "loan_id").join(known, "applicant_id", "left_semi").orderBy("loan_id").limit(n)
+    named = applicants.select("applicant_id", "full_name", "annual_income").join(
+        F.broadcast(top), "applicant_id"
     )
-    return joined.orderBy("loan_id").limit(n).select(
+    return named.orderBy("loan_id").select(
         "full_name", "annual_income", "loan_type", "loan_amount", "loan_status", "default_flag"
     )
 
