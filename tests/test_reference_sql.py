@@ -15,10 +15,14 @@ GATED = {"portfolio_transform", "affordability_by_band"}
 
 
 def job(name):
+    """The (spark, root) job of a query: a ``<name>_job`` function if there is one."""
+    for module in (analytics, checks, portfolio, scoring, streaming):
+        if hasattr(module, f"{name}_job"):
+            return getattr(module, f"{name}_job")
     for module in (analytics, checks, portfolio, scoring):
         if hasattr(module, name):
             return getattr(module, name)
-    return getattr(streaming, f"{name}_job")
+    raise KeyError(name)
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
