@@ -1,0 +1,47 @@
+"""Connected components of a graph given as a table of edges.
+
+Alternating large-star and small-star steps (Kiveris et al., "Connected
+Components in MapReduce and Beyond", 2014) turn the graph into stars whose
+centre is the smallest node of each component. The number of edges never
+grows, the number of steps is logarithmic, and each step is a partial minimum
+per node plus a join that Spark can split where a node has very many edges.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loanbook.session import checkpoint_dir
+
+
+def _star(pairs: DataFrame, own: bool) -> DataFrame:
+    """Tie the neighbours ``v`` of each ``u`` to the smallest of them and ``u``."""
+    least = pairs.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    tied = pairs.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    if own:
+        tied = tied.unionByName(least.select("u", F.col("m").alias("v")))
+    return tied.where("u != v").distinct()
+
+
+def components(edges: DataFrame, first: str, second: str) -> DataFrame:
+    """(node, component) for every node of an edge that joins two different nodes.
+
+    ``component`` is the smallest node that can be reached. Direction, repeats
+    and loops do not matter; edges with a null end are ignored.
+    """
+    checkpoint_dir(edges.sparkSession)
+    edges = edges.select(F.col(first).alias("u"), F.col(second).alias("v")).where("u != v") \
+        .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    state = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        # Large star: only larger neighbours move; small star: the smaller ones.
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        edges = _star(large, own=True).checkpoint()
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == state:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")) \
+                .unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+        state = now
