@@ -2,10 +2,11 @@
 
 The book is a Parquet table of loans with one extra column,
 ``source_loan_id``: the id a row had in its feed (NULL for rows that were
-keyed at origin). Appending is idempotent: batch rows whose source id is
-already in the book are skipped, and the high-water mark is read from the
-book itself, so a rerun after a stop assigns no key twice and appends no
-row twice. The append is one Spark write job, committed as a whole.
+keyed at origin). Each batch is a folder of the book, named by its first new
+key and published whole, so a stopped append leaves nothing behind. Appending
+is idempotent: batch rows whose source id is already in the book are skipped,
+and the high-water mark is read from the book itself, so a rerun assigns no
+key twice, leaves no gap and appends no row twice.
 """
 
 from __future__ import annotations
@@ -15,20 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanbook.schema import SCHEMAS
-from loanbook.sources import assign_keys, key_high_water, path_exists
+from loanbook.sources import assign_keys, key_high_water, path_exists, write_once
 
 BOOK_SCHEMA = T.StructType(SCHEMAS["loans"].fields + [T.StructField("source_loan_id", T.LongType(), True)])
 
 
 def write_book(loans: DataFrame, target: str) -> None:
     """Start a book at ``target`` from loans keyed at origin."""
-    loans.withColumn("source_loan_id", F.lit(None).cast("long")).select(*BOOK_SCHEMA.names).write.mode(
-        "errorifexists"
-    ).parquet(target)
+    write_once(loans.withColumn("source_loan_id", F.lit(None).cast("long")).select(*BOOK_SCHEMA.names), f"{target}/first_key=0")
 
 
 def read_book(spark, target: str) -> DataFrame:
-    return spark.read.schema(BOOK_SCHEMA).parquet(target)
+    return spark.read.schema(BOOK_SCHEMA).parquet(target).select(*BOOK_SCHEMA.names)
 
 
 def append_loans(batch: DataFrame, target: str) -> DataFrame:
@@ -47,8 +46,9 @@ def append_loans(batch: DataFrame, target: str) -> DataFrame:
         high = int(key_high_water(book, "loan_id").first()["high_water"])
     else:
         fresh, high = incoming, 0
-    keyed = assign_keys(fresh, "loan_id", ["application_date", "source_loan_id"], start=high + 1)
-    keyed.select(*BOOK_SCHEMA.names).write.mode("append").parquet(target)
+    if not fresh.isEmpty():
+        keyed = assign_keys(fresh, "loan_id", ["application_date", "source_loan_id"], start=high + 1)
+        write_once(keyed.select(*BOOK_SCHEMA.names), f"{target}/first_key={high + 1}")
     ids = batch.select(F.col("loan_id").alias("source_loan_id"))
     return (
         read_book(spark, target)

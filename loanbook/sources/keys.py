@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanbook.session import checkpoint_dir
+
 
 def key_high_water(df: DataFrame, key: str) -> DataFrame:
     """One row, ``high_water``: the largest ``key`` in ``df``, 0 when empty."""
@@ -45,15 +47,16 @@ def assign_keys(
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    # One range shuffle; inside a sorted partition, monotonically_increasing_id
-    # is (partition << 33) + row position, so the position needs no second
-    # shuffle or window.
-    ranged = df.repartitionByRange(int(n), *order).sortWithinPartitions(*order)
+    checkpoint_dir(df.sparkSession)
+    # Range boundaries come from a sample and differ from one run to the next,
+    # so the partitioned rows are kept: counts and keys then see the same
+    # partitions. Inside a sorted partition, monotonically_increasing_id is
+    # (partition << 33) + row position.
     bucket = F.spark_partition_id()
-    numbered = ranged.withColumn("_bucket", bucket).withColumn(
+    numbered = df.repartitionByRange(int(n), *order).sortWithinPartitions(*order).withColumn("_bucket", bucket).withColumn(
         "_pos",
         F.monotonically_increasing_id() - F.shiftleft(bucket.cast("long"), 33) + 1,
-    )
+    ).checkpoint()
     sizes = numbered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",

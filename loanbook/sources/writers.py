@@ -1,13 +1,16 @@
 """Writes that a rerun does not repeat.
 
-A table is written with Spark's file commit protocol, which publishes the
-output and its ``_SUCCESS`` marker only when every task has committed. A
-rerun that finds the marker skips the write, so a job stopped half way and
-started again leaves each table written exactly once.
+Each attempt at a write goes to a hidden folder of its own beside the target
+and is published by one rename when it is complete. A target therefore holds
+all rows or does not exist, wherever a run was stopped, and a rerun that finds
+it skips the write. On an object store without a folder rename, the rename is
+a copy; give such a store a table format or a committer of its own.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,35 +32,27 @@ def committed(spark: SparkSession, path: str) -> bool:
 
 
 class PartialOutputError(RuntimeError):
-    """Visible files sit at a target that no finished write committed."""
-
-
-def _visible_files(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return [str(st.getPath().getName()) for st in fs.listStatus(p)
-            if not str(st.getPath().getName()).startswith(("_", "."))]
+    """A target exists that no finished write published."""
 
 
 def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Write ``df`` as Parquet at ``path`` unless a finished write is there.
 
-    Nothing at ``path`` is ever deleted. A stopped write leaves only the
-    committer's hidden staging folder, so the rerun appends and commits; if
-    visible files sit there without a commit marker, the write refuses
-    rather than mix or remove them. Returns the rows at ``path``, read back
-    from the committed files (Parquet answers from its footers).
+    Nothing at ``path`` is ever deleted or added to: if a folder without a
+    commit marker is there, the write refuses. Returns the rows at ``path``, read
+    back from the committed files (Parquet answers from its footers).
     """
-    spark = df.sparkSession
+    spark, path = df.sparkSession, path.rstrip("/")
     if not committed(spark, path):
-        leftover = _visible_files(spark, path)
-        if leftover:
-            raise PartialOutputError(f"{path} holds uncommitted files {leftover[:3]}; move them away first")
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        fs, target = _fs_path(spark, path)
+        if fs.exists(target):
+            raise PartialOutputError(f"{path} exists without a finished write; move it away first")
+        attempt = f"{path.rpartition('/')[0]}/_attempt-{uuid.uuid4().hex}"  # readers skip names with an underscore
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(attempt)
+        _, source = _fs_path(spark, attempt)
+        if not fs.rename(source, target):
+            raise PartialOutputError(f"{attempt} could not be moved to {path}")
     return spark.read.parquet(path).count()
 
 
@@ -71,7 +66,8 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] |
     Each partition writes over its own connection, so ``partitions`` bounds the
     concurrent connections the database sees. Returns the rows appended.
     """
+    rows = df.count()
     out = df.repartition(partitions) if partitions else df
     opts = {"batchsize": str(batch_rows), **(properties or {})}
     out.write.mode("append").options(**opts).jdbc(url, table)
-    return df.sparkSession.read.options(**(properties or {})).jdbc(url, table).count()
+    return rows
