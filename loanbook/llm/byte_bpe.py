@@ -25,6 +25,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
+from loanbook.session import ship_package
+
 #: How the vocabulary's texts are cut before merging: contractions, then runs of letters, digits, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_CHARS = 16_384
@@ -109,6 +111,7 @@ def read_ranks(path: str | None = None) -> bytes:
 
 def _map_column(df: DataFrame, column: str, out: StructField, ranks: bytes, one: Callable[[Tokenizer, object], object], kind: pa.DataType) -> DataFrame:
     """``df`` with a column more, computed by a tokenizer from one of its columns."""
+    ship_package(df.sparkSession)
     fields = [f for f in df.schema.fields if f.name != out.name]
     names = [f.name for f in fields]
     sent = df.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary file: under 1 MB

@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.session import ship_package
+
 START, END = "<|im_start|>", "<|im_end|>"
 _MARKER = r"(?:<\|im_start\|>|<\|im_end\|>)"
 _PLAIN, _ESCAPED = re.compile(rf"(\\*{_MARKER})"), re.compile(rf"\\(\\*{_MARKER})")
@@ -75,6 +77,8 @@ def final_messages(events: DataFrame) -> DataFrame:
     rows = events.select("conv_id", "message", "seq", "kind", F.regexp_replace("role", r"\n", " ").alias("role"), "text") \
         .repartition("conv_id", "message").sortWithinPartitions("conv_id", "message", "seq", "kind", "text")
 
+    ship_package(events.sparkSession)
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key, role, log, last, done = None, "", [], None, []
         for frame in frames:
@@ -104,6 +108,8 @@ def format_messages(messages: DataFrame, learn_from: str = "assistant") -> DataF
     ``loss_end`` of a segment: the text of messages by ``learn_from``.
     """
 
+    ship_package(messages.sparkSession)
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             done = [render(role or "", text or "") for role, text in zip(frame["role"], frame["text"], strict=True)]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from loanbook.llm.words import Words, chunks, mix, shingles
+from loanbook.session import ship_package
 
 BINS = 256
 SHINGLE_WORDS = 5
@@ -67,6 +68,7 @@ def fingerprint(df: DataFrame, columns: dict[str, str], bins: int = BINS, shingl
     pass through; one that has the name of a new column is dropped. Repeated
     rows stay.
     """
+    ship_package(df.sparkSession)
     kept = [f for f in df.schema.fields if f.name not in columns and f.name not in columns.values()]
     schema = StructType([*kept, *(StructField(new, StringType()) for new in columns.values())])
     names = [f.name for f in kept]

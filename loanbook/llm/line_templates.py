@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm.words import Words, chunks, mix
-from loanbook.session import checkpoint_dir
+from loanbook.session import checkpoint_dir, ship_package
 
 LEADING_WORDS = 3
 FIELDS = 4
@@ -69,6 +69,7 @@ def _lines(texts: pa.Array, keys: pa.Array) -> Iterator[pa.RecordBatch]:
 def boilerplate_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """(row, line): the lines of each text that follow a boilerplate template; docs: row, text."""
     checkpoint_dir(docs.sparkSession)
+    ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm.words import Words, chunks, mix
-from loanbook.session import checkpoint_dir
+from loanbook.session import checkpoint_dir, ship_package
 
 FREQUENT_WORDS = 1000
 ENDINGS = 128
@@ -93,6 +93,7 @@ def count_words(texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(np.concatenate(endings)[first].astype(np.int32)), pa.array(n)],
                                              names=["word", "ending", "n"])
 
+    ship_package(texts.sparkSession)
     return texts.select("text").mapInArrow(run, "word long, ending int, n long").groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
 
 

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from loanbook.llm.components import components
 from loanbook.llm.words import Words, chunks, mix, shingles
-from loanbook.session import checkpoint_dir
+from loanbook.session import checkpoint_dir, ship_package
 
 #: Sets up to this size are matched by single shingles instead of parts.
 SMALL = 100
@@ -210,6 +210,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, similarity: tuple[in
     num, den = similarity
     spark = docs.sparkSession
     checkpoint_dir(spark)
+    ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     nodes = _nodes(docs, shingle_words).checkpoint()
 

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from loanbook.session import ship_package
+
 #: Labelled documents of each class: two thirds fill the dictionaries, the rest calibrate.
 SAMPLE_DOCS = 2000
 EXCERPT_CHARS = 1000
@@ -52,6 +54,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 def _add_number(df: DataFrame, text: str, out: str, sent, number) -> DataFrame:
     """``df`` with a double computed from (model, size with bad, size with good, bytes) of its text."""
+    ship_package(df.sparkSession)
     fields = [f for f in df.schema.fields if f.name != out]
     names = [f.name for f in fields]
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm.words import Words, chunks, mix
+from loanbook.session import ship_package
 
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 16
@@ -128,6 +129,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int =
     Words are runs of characters other than white space, compared as they
     are. Rows without doc_id or text have no windows.
     """
+    ship_package(docs.sparkSession)
     blocks = _blocks(docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text"), window, anchor)
     return blocks.repartition("block").sortWithinPartitions("block", "doc_id").mapInArrow(_repeated, "doc_id long, first int, last int")
 
