@@ -17,9 +17,13 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanbook.session import checkpoint_dir
+
 PHRASE_WORDS = 10
 #: Words of each phrase that are looked up before the whole phrase is compared.
 RARE_WORDS = 2
+#: A table of benchmark words is sent to every task up to so many rows (some 20 MB); larger ones are joined by a shuffle.
+SENT_ROWS = 200_000
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -35,9 +39,16 @@ def phrases(items: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:
     return w.select("item_id", F.explode(F.transform(starts, lambda i: F.array_join(F.slice("w", i, size), " "))).alias("phrase")).distinct()
 
 
+def _sent(terms: DataFrame) -> DataFrame:
+    """``terms``, kept, and marked for broadcast if it is small."""
+    checkpoint_dir(terms.sparkSession)
+    terms = terms.checkpoint()
+    return F.broadcast(terms) if terms.count() <= SENT_ROWS else terms
+
+
 def word_counts(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """(word, n): how often each word of ``vocabulary`` occurs in all documents; words that don't are left out."""
-    return docs.select(F.explode(words("text")).alias("word")).join(vocabulary, "word").groupBy("word").agg(F.count("*").alias("n"))
+    return docs.select(F.explode(words("text")).alias("word")).join(_sent(vocabulary), "word").groupBy("word").agg(F.count("*").alias("n"))
 
 
 def _placed(found: DataFrame, key: str) -> DataFrame:
@@ -47,7 +58,7 @@ def _placed(found: DataFrame, key: str) -> DataFrame:
 
 def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """(word, doc_id, position) of the words in ``terms``, with its other columns."""
-    return docs.select("doc_id", F.posexplode(words("text")).alias("position", "word")).join(terms, "word")
+    return docs.select("doc_id", F.posexplode(words("text")).alias("position", "word")).join(_sent(terms), "word")
 
 
 def occurrences(docs: DataFrame, found: DataFrame, rare: int = RARE_WORDS) -> DataFrame:
