@@ -29,7 +29,7 @@ from loanbook.session import checkpoint_dir, ship_package
 FREQUENT_WORDS = 1000
 ENDINGS = 128
 #: Counts of at most so many words are sent to all tasks; a count takes 16 bytes.
-SENT_WORDS = 500_000
+SENT_WORDS = 250_000
 DIMENSIONS = 32
 NOISE = 10
 STEPS = 150
