@@ -2,6 +2,7 @@
 
     python -m loanbook list
     python -m loanbook run default_rate_by_segment /data/portfolio /data/out/segment
+    python -m loanbook run portfolio_load /data/portfolio /data/loaded
     python -m loanbook show officer_performance /data/portfolio
 """
 
@@ -13,6 +14,7 @@ import sys
 from loanbook import streaming
 from loanbook.plans import analytics, checks, portfolio, scoring
 from loanbook.session import build_session
+from loanbook.sources import read_portfolio
 
 _MODULES = (analytics, checks, portfolio, scoring)
 
@@ -33,6 +35,18 @@ def jobs() -> dict:
     return dict(sorted(out.items()))
 
 
+def load(spark, root: str, target: str) -> int:
+    """Load the tables in ``root`` into ``target``; print what was written, or every broken rule."""
+    try:
+        portfolio.load_portfolio(read_portfolio(spark, root), target)[0].show(truncate=False)
+    except portfolio.PortfolioValidationError as err:
+        print(err, file=sys.stderr)
+        for v in err.violations:
+            print(f"{v['tbl']}: {v['rule']}: {v['violations']} rows", file=sys.stderr)
+        return 1
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="loanbook")
     sub = parser.add_subparsers(dest="cmd", required=True)
@@ -54,6 +68,8 @@ def main(argv: list[str] | None = None) -> int:
         print(f"unknown job {args.job}; see 'python -m loanbook list'", file=sys.stderr)
         return 2
     spark = build_session(f"loanbook-{args.job}")
+    if args.cmd == "run" and args.job == "portfolio_load":
+        return load(spark, args.root, args.output)
     result = registry[args.job](spark, args.root)
     if args.cmd == "run":
         result.write.mode("errorifexists").parquet(args.output)

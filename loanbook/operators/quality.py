@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions import count_where
@@ -28,6 +28,7 @@ from loanbook.schema import (
     TEXT_LIMITS,
     required_columns,
 )
+from loanbook.session import checkpoint_dir
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -132,17 +133,18 @@ def check_type_bounds(tables: dict[str, DataFrame]) -> DataFrame:
 def duplicate_keys_of(df: DataFrame, table: str) -> DataFrame:
     """Keys stored in two or more rows, with whether those rows are identical.
 
-    One aggregate: rows are identical exactly when the smallest and largest
-    whole row of the key are equal (NULL-safe), so no group is collected.
+    The first pass reads only the keys. Rows of repeated keys are identical
+    exactly when the smallest and largest whole row are equal (NULL-safe), so
+    no group is collected.
     """
     key = KEYS[table]
+    repeated = df.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
     whole = F.struct(*df.columns)
-    agg = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("copies"),
+    agg = df.join(repeated, df[key].eqNullSafe(F.col("_k"))).groupBy(key, "copies").agg(
         F.min(whole).alias("_lo"),
         F.max(whole).alias("_hi"),
     )
-    return agg.filter(F.col("copies") > 1).select(
+    return agg.select(
         F.lit(table).alias("tbl"),
         F.col(key).cast("long").alias("key_value"),
         "copies",
@@ -225,9 +227,9 @@ def check_row_rules(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def broken_rules(df: DataFrame, table: str) -> Column:
-    """Array of the row rules a row breaks, in rule order (may be empty)."""
-    names = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in row_rules(table).items()]
+def broken_rules(rules: dict[str, Column]) -> Column:
+    """Array of the rules a row breaks, in their order (may be empty)."""
+    names = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules.items()]
     return F.filter(F.array(*names), lambda x: x.isNotNull())
 
 
@@ -235,59 +237,55 @@ def flag_rows(
     tables: dict[str, DataFrame],
     table: str,
     parents_ok: dict[str, DataFrame] | None = None,
+    repeats: bool = False,
+    rules: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Distinct rows of ``table`` with ``_rules``: every rule each row breaks.
+    """Rows of ``table`` with ``_rules``: every rule each row breaks.
 
-    Rules: the row rules, 'duplicate_key' when the key is carried by two or
-    more different rows, and 'orphan:<column>' when a reference resolves to
-    no row of ``parents_ok[parent]`` (the parent's keys; by default the whole
-    parent table).
+    Rules: the row rules (or ``rules``), 'duplicate_key' when two or more rows
+    carry the key, and 'orphan:<column>' when a reference resolves to no row of
+    ``parents_ok[parent]`` (by default the whole parent table). Exact repeats
+    count once, or each for itself with ``repeats``.
     """
     key = KEYS[table]
-    # Keyed de-duplication: the variant count and its join reuse the partitioning.
-    rows = tables[table].repartition(key).distinct()
-    variants = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_variants"))
-    flagged = rows.join(variants, key, "left").withColumn("_rules", broken_rules(rows, table))
-    flagged = flagged.withColumn(
-        "_rules",
-        F.when(
-            F.col("_variants") > 1, F.array_append(F.col("_rules"), F.lit("duplicate_key"))
-        ).otherwise(F.col("_rules")),
-    ).drop("_variants")
+    checkpoint_dir(tables[table].sparkSession)
+    # De-duplication and the count per key share one partitioning.
+    rows = tables[table].repartition(key)
+    rows = rows if repeats else rows.distinct()
+    shared = F.col(key).isNotNull() & (F.count(F.lit(1)).over(Window.partitionBy(key)) > 1)
+    found = broken_rules(row_rules(table) if rules is None else rules)
+    flagged = rows.withColumn("_shared", shared).withColumn(
+        "_rules", F.when(F.col("_shared"), F.array_append(found, F.lit("duplicate_key"))).otherwise(found)
+    ).drop("_shared")
     for child, column, parent, parent_key in FOREIGN_KEYS:
         if child != table or parent not in tables:
             continue
-        parent_keys = (parents_ok or {}).get(parent)
-        if parent_keys is None:
-            parent_keys = tables[parent].select(F.col(parent_key).alias("_pk")).distinct()
-        else:
-            parent_keys = parent_keys.select(F.col(parent_key).alias("_pk")).distinct()
-        tag = f"_hit_{column}"
-        flagged = flagged.join(
-            parent_keys.withColumn(tag, F.lit(True)), flagged[column] == F.col("_pk"), "left"
-        ).drop("_pk")
-        flagged = flagged.withColumn(
+        # References are counted per key before they meet the parents. The few
+        # that resolve to nothing are kept as a table of their own: Spark then
+        # broadcasts it by its true size, or splits a hot key in the join.
+        parents = (parents_ok or {}).get(parent, tables[parent])
+        missing = orphans_of(tables[table], column, parents, parent_key).select("_k").checkpoint()
+        flagged = flagged.join(missing, flagged[column] == F.col("_k"), "left").withColumn(
             "_rules",
-            F.when(
-                F.col(column).isNotNull() & F.col(tag).isNull(),
-                F.array_append(F.col("_rules"), F.lit(f"orphan:{column}")),
-            ).otherwise(F.col("_rules")),
-        ).drop(tag)
+            F.when(F.col("_k").isNotNull(), F.array_append("_rules", F.lit(f"orphan:{column}"))).otherwise(F.col("_rules")),
+        ).drop("_k")
     return flagged
 
 
-def quarantine_invalid_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every (tbl, key_value, rule) broken by a stored row, checked as stored."""
+def rows_breaking_rules(tables: dict[str, DataFrame]) -> DataFrame:
+    """(tbl, key_value, rule, row) for every rule that a stored row breaks; ``row`` holds its columns as JSON."""
     frames = []
     for name in SCHEMAS:
-        if name not in tables:
-            continue
-        flagged = flag_rows(tables, name)
-        frames.append(
-            flagged.select(
+        if name in tables:
+            frames.append(flag_rows(tables, name).filter(F.size("_rules") > 0).select(
                 F.lit(name).alias("tbl"),
                 F.col(KEYS[name]).cast("long").alias("key_value"),
                 F.explode("_rules").alias("rule"),
-            )
-        )
-    return _union(frames).distinct()
+                F.to_json(F.struct(*SCHEMAS[name].names)).alias("row"),
+            ))
+    return _union(frames)
+
+
+def quarantine_invalid_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every (tbl, key_value, rule) broken by a stored row, checked as stored."""
+    return rows_breaking_rules(tables).select("tbl", "key_value", "rule").distinct()

@@ -412,14 +412,15 @@ def affordability_by_band(enriched_loans: DataFrame) -> DataFrame:
     rows = enriched_loans.filter(F.col("emi_to_income_ratio").isNotNull() & F.col("income_band").isNotNull())
     g = rows.groupBy("income_band", "loan_type").agg(
         F.count(F.lit(1)).alias("loans"),
-        F.avg("emi_to_income_ratio").alias("_avg"),
+        # Ratios have four places: summed as whole ten-thousandths, the mean is exact.
+        F.sum(F.round(F.col("emi_to_income_ratio") * 10000).cast("long")).alias("_sum"),
         count_where(F.col("emi_to_income_ratio") > 0.4).alias("_over"),
     )
     return g.select(
         "income_band",
         "loan_type",
         "loans",
-        F.round("_avg", 4).alias("avg_emi_to_income"),
+        half_up_quotient("_sum", "loans", 4, scale=4).alias("avg_emi_to_income"),
         pct("_over", "loans").alias("pct_over_40"),
     )
 

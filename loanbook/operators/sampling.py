@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanbook.session import checkpoint_dir
+
 TWO_63 = float(2 ** 63)
 
 
@@ -43,9 +45,11 @@ def audit_sample(loans: DataFrame, fraction: float = 0.01, seed: int = 17) -> Da
         .groupBy("officer_id")
         .agg(F.count_if(admitted).alias("_c"))
     )
-    # One row per officer: bounded by the roster, so it joins as a broadcast.
-    officers = sizes.join(shortfall, "officer_id").withColumn("_short", F.col("_c") < F.col("_k"))
-    cand = ids.join(F.broadcast(officers), "officer_id").filter(admitted | F.col("_short"))
+    # One row per officer id, unknown ids included. Kept as a table, so that
+    # Spark chooses the join by its true size.
+    checkpoint_dir(loans.sparkSession)
+    officers = sizes.join(shortfall, "officer_id").withColumn("_short", F.col("_c") < F.col("_k")).checkpoint()
+    cand = ids.join(officers, "officer_id").filter(admitted | F.col("_short"))
     order = Window.partitionBy("officer_id").orderBy("_u", "loan_id")
     ranked = cand.withColumn("_r", F.row_number().over(order))
     return ranked.filter(F.col("_r") <= F.col("_k")).select("loan_id", "officer_id")

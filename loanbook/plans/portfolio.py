@@ -22,14 +22,19 @@ from loanbook.sources import read_portfolio, write_once
 from loanbook.sources.writers import committed
 
 LOADED_TABLES = list(LOAD_ORDER)
+LOAD_COLUMNS = "tbl string, rows_written long, bad_rows long"
 
 
 class PortfolioValidationError(ValueError):
-    """Raised when a validation gate finds violations; carries the report rows."""
+    """Raised when a validation gate finds violations; carries the report rows.
 
-    def __init__(self, message: str, violations: list[dict]):
+    After a load, ``bad_rows`` has the number of rows of each table that break a rule.
+    """
+
+    def __init__(self, message: str, violations: list[dict], bad_rows: dict[str, int] | None = None):
         super().__init__(message)
         self.violations = violations
+        self.bad_rows = bad_rows or {}
 
 
 @dataclass
@@ -52,53 +57,51 @@ def transform_portfolio(tables: dict[str, DataFrame]) -> TransformResult:
     Raises ``PortfolioValidationError`` when any of the five validation
     rules has a violation on the cleaned tables.
     """
+    result = _clean_and_enrich(tables)
+    _raise_on(quality.validate_portfolio(result.tables), "validation failed")
+    return result
+
+
+def _clean_and_enrich(tables: dict[str, DataFrame]) -> TransformResult:
     clean = cleaning.clean_portfolio({n: tables[n] for n in LOADED_TABLES})
     enriched_applicants = features.enrich_applicants(clean["applicants"], clean["credit_bureau"])
-    enriched_loans = features.enrich_loans(clean["loans"], enriched_applicants)
-    _raise_on(quality.validate_portfolio(clean), "validation failed")
-    return TransformResult(clean, enriched_applicants, enriched_loans)
+    return TransformResult(clean, enriched_applicants, features.enrich_loans(clean["loans"], enriched_applicants))
 
 
-def constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every constraint check of the load as (check, tbl, item, violations) rows."""
-    def shaped(df: DataFrame, check: str, item: str) -> DataFrame:
-        return df.select(F.lit(check).alias("check"), "tbl", F.col(item).alias("item"),
-                         F.col("violations").cast("long").alias("violations"))
+def constraint_report(tables: dict[str, DataFrame]) -> tuple[list[dict], dict[str, int]]:
+    """Every broken rule as (tbl, rule, violations), and the bad rows of each table.
 
-    dups = quality.check_primary_keys(tables).groupBy("tbl").agg(F.count(F.lit(1)).alias("violations"))
-    # Row rules of a table share one scan and one aggregate.
-    rows = quality.check_row_rules(tables).select(
-        "check", "tbl", F.col("column_name").alias("item"), F.col("violations").cast("long").alias("violations")
-    )
-    parts = [
-        shaped(quality.validate_portfolio(tables), "validation", "rule"),
-        rows,
-        shaped(dups.withColumn("key", F.lit("duplicate_key")), "primary_key", "key"),
-        shaped(quality.check_foreign_keys(tables), "foreign_key", "column_name"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    All rules of a table are evaluated in one pass. Exact repeats count each
+    for itself; a row that breaks several rules is one bad row.
+    """
+    violations, bad = [], {}
+    for name in LOADED_TABLES:
+        rules = quality.row_rules(name) | {rule: cond for (t, rule), cond in quality.validation_rules().items() if t == name}
+        flagged = quality.flag_rows({n: tables[n] for n in LOADED_TABLES}, name, repeats=True, rules=rules)
+        # One row for each combination of broken rules that occurs.
+        found = flagged.filter(F.size("_rules") > 0).groupBy("_rules").count().collect()
+        bad[name] = sum(r["count"] for r in found)
+        for rule in sorted({x for r in found for x in r["_rules"]}):
+            violations.append({"tbl": name, "rule": rule, "violations": sum(r["count"] for r in found if rule in r["_rules"])})
+    return violations, bad
 
 
 def load_portfolio(tables: dict[str, DataFrame], target: str) -> tuple[DataFrame, TransformResult]:
     """Clean, enrich, validate and write the five tables under ``target``.
 
-    All checks run on the cleaned rows before the first write; any violation
-    raises ``PortfolioValidationError`` and nothing is written. Tables are
-    written parents first, each with a commit marker, so a rerun after a stop
-    skips the tables already written. Returns ``(tbl, rows_written)`` rows and
-    the transform result (enriched frames are returned, not written).
+    All rules are checked on the cleaned rows before the first write. If any is
+    broken, nothing is written and ``PortfolioValidationError`` reports them
+    all. Tables are written parents first and published whole, so a rerun after
+    a stop skips the tables already written. Returns (tbl, rows_written,
+    bad_rows) and the transform result (enriched frames are not written).
     """
-    result = transform_portfolio(tables)
-    checked = dict(result.tables)
-    _raise_on(constraint_report(checked), "constraint check failed")
+    result = _clean_and_enrich(tables)
+    violations, bad = constraint_report(result.tables)
+    if violations:
+        raise PortfolioValidationError(f"{len(violations)} rules broken, nothing loaded", violations, bad)
     spark = next(iter(tables.values())).sparkSession
-    rows = []
-    for name in LOADED_TABLES:
-        rows.append((name, write_once(result.tables[name], f"{target}/{name}")))
-    return spark.createDataFrame(rows, "tbl string, rows_written long"), result
+    rows = [(name, write_once(result.tables[name], f"{target}/{name}"), 0) for name in LOADED_TABLES]
+    return spark.createDataFrame(rows, LOAD_COLUMNS), result
 
 
 def load_with_quarantine(tables: dict[str, DataFrame], target: str, quarantine: str) -> DataFrame:
@@ -134,10 +137,9 @@ def load_with_quarantine(tables: dict[str, DataFrame], target: str, quarantine:
 
 
 def write_quarantine_listing(tables: dict[str, DataFrame], path: str) -> DataFrame:
-    """Write the offending raw rows with their table and rule, partitioned by table."""
-    listing = quality.quarantine_invalid_rows(tables)
-    write_once(listing, path, partition_by=["tbl"])
-    return listing
+    """Write the offending raw rows with their columns, table and rule; return what was written."""
+    write_once(quality.rows_breaking_rules(tables), path, partition_by=["tbl"])
+    return next(iter(tables.values())).sparkSession.read.parquet(path)
 
 
 SUITE = {
@@ -213,24 +215,16 @@ def portfolio_transform(spark: SparkSession, root: str) -> DataFrame:
     return transform_portfolio(_tables(spark, root)).enriched_loans
 
 
-def portfolio_load(spark: SparkSession, root: str) -> DataFrame:
-    """Load into a fresh folder; (tbl, rows_written), empty when the gate fails.
+def portfolio_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load into ``target`` (by default a fresh folder); (tbl, rows_written, bad_rows).
 
-    When a check fails nothing is written and the violation report is saved
-    next to the target as ``violations``.
+    If a rule is broken, no table is written, so every ``rows_written`` is 0.
+    ``load_portfolio`` raises instead and names the rules.
     """
-    base = run_dir(spark, "portfolio_load")
     try:
-        written, _ = load_portfolio(_tables(spark, root), f"{base}/tables")
-        return written
+        return load_portfolio(_tables(spark, root), target or run_dir(spark, "portfolio_load"))[0]
     except PortfolioValidationError as err:
-        report = spark.createDataFrame(
-            [(str(v.get("check", "validation")), v["tbl"], str(v.get("item", v.get("rule"))),
-              int(v["violations"])) for v in err.violations],
-            "check string, tbl string, item string, violations long",
-        )
-        report.write.parquet(f"{base}/violations")
-        return spark.createDataFrame([], "tbl string, rows_written long")
+        return spark.createDataFrame([(name, 0, err.bad_rows[name]) for name in LOADED_TABLES], LOAD_COLUMNS)
 
 
 def portfolio_load_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -240,8 +234,7 @@ def portfolio_load_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "quarantine_invalid_rows")
-    write_quarantine_listing(_tables(spark, root), f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/quarantine").select("tbl", "key_value", "rule")
+    return write_quarantine_listing(_tables(spark, root), f"{base}/quarantine").select("tbl", "key_value", "rule").distinct()
 
 
 def report_suite(spark: SparkSession, root: str) -> DataFrame:

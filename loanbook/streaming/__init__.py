@@ -19,27 +19,25 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from loanbook.functions import first_of_month, pct, status_key
 from loanbook.operators.cleaning import clean_loans
 from loanbook.operators.scores import DEFAULT_INGEST_TIME, SCORE_COLUMNS, score_rules
 from loanbook.schema import SCHEMAS
-from loanbook.session import run_dir, ship_package
-from loanbook.sources import table_path, write_once
-from loanbook.streaming.state import ALERT_SCHEMA, ALERT_STATE, missed_alerts
+from loanbook.session import run_dir
+from loanbook.sources import path_exists, table_path, write_once
 
-FILES_PER_TRIGGER = 1
+FILES_PER_TRIGGER = 1000
 
 
-def stream_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, table: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Stream Parquet files of ``table`` from ``path`` (a folder or a glob), oldest first."""
     return (
         spark.readStream.schema(SCHEMAS[table])
-        .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+        .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(path)
     )
 
@@ -74,7 +72,7 @@ def _batch_writer(target: str):
     return write
 
 
-def update_stream(df: DataFrame, target: str, checkpoint: str, key: list[str]) -> StreamingQuery:
+def update_stream(df: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Write each micro-batch's changed rows to ``target/batch=<id>`` (idempotent per batch)."""
     return (
         df.writeStream.outputMode("update")
@@ -117,7 +115,7 @@ def stream_monthly_default_rate(source: DataFrame, target: str, checkpoint: str)
         F.count(F.lit(1)).alias("total_loans"),
         F.count_if(F.coalesce(F.col("default_flag"), F.lit(False))).alias("defaults"),
     )
-    return update_stream(counts, target, checkpoint, ["loan_month"])
+    return update_stream(counts, target, checkpoint)
 
 
 # Repayments -------------------------------------------------------------
@@ -138,32 +136,46 @@ def stream_repayment_counts(source: DataFrame, target: str, checkpoint: str) ->
         F.sum("amount_paid").alias("amount_paid"),
         F.max("due_date").alias("last_due"),
     )
-    return update_stream(per_loan, target, checkpoint, ["loan_id"])
+    return update_stream(per_loan, target, checkpoint)
+
+
+ALERT_AT = 3
+
+
+def missed_loans(missed: DataFrame) -> DataFrame:
+    """(loan_id, alert_due, missed_so_far) of loans with three or more missed rows.
+
+    ``missed`` counts them by loan and due date; ``alert_due`` is the date of the third.
+    """
+    so_far = F.sum("missed").over(Window.partitionBy("loan_id").orderBy("due_date"))
+    return missed.withColumn("_n", so_far).groupBy("loan_id").agg(
+        F.min(F.when(F.col("_n") >= ALERT_AT, F.col("due_date"))).alias("alert_due"),
+        F.sum("missed").alias("missed_so_far"),
+    ).filter(F.col("missed_so_far") >= ALERT_AT)
 
 
 def stream_missed_alerts(source: DataFrame, target: str, alerts: str, checkpoint: str) -> StreamingQuery:
     """One alert per loan when its third missed instalment arrives.
 
-    ``alerts`` receives each loan's alert once, in the batch where its third
-    missed row arrives; ``target`` keeps the running totals per loan.
+    ``target`` keeps the number of missed rows by loan and due date. After each
+    batch, loans of that batch that have reached three and were never alerted
+    before go to ``alerts``.
     """
-    ship_package(source.sparkSession)
     missed = source.dropDuplicates(["repayment_id"]).filter(
         F.coalesce(status_key("payment_status") == "missed", F.lit(False))
-    ).select("loan_id", "due_date")
-    updates = missed.groupBy("loan_id").applyInPandasWithState(
-        missed_alerts, ALERT_SCHEMA, ALERT_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    ).groupBy("loan_id", "due_date").agg(F.count(F.lit(1)).alias("missed"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        tagged = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-        write_once(tagged, f"{target}/batch={batch_id}")
-        write_once(tagged.filter("first_alert").drop("first_alert"), f"{alerts}/batch={batch_id}")
-        batch.unpersist()
+        spark = batch.sparkSession
+        _batch_writer(target)(batch, batch_id)
+        now = spark.read.parquet(f"{target}/batch={batch_id}").select("loan_id").distinct()
+        reached = missed_loans(read_current(spark, target, ["loan_id", "due_date"]).join(now, "loan_id", "left_semi"))
+        if path_exists(spark, alerts):
+            reached = reached.join(spark.read.parquet(alerts).select("loan_id"), "loan_id", "left_anti")
+        write_once(reached, f"{alerts}/batch={batch_id}")
 
     return (
-        updates.writeStream.outputMode("update")
+        missed.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
         .trigger(availableNow=True)
@@ -171,27 +183,32 @@ def stream_missed_alerts(source: DataFrame, target: str, alerts: str, checkpoint
     )
 
 
-DAILY_LATENESS = "30 days"
+LATENESS_DAYS = 30
 
 
-def stream_daily_collections(source: DataFrame, target: str, checkpoint: str,
-                             lateness: str = DAILY_LATENESS) -> StreamingQuery:
-    """Collected amount per paid date; a day closes once the watermark passes it.
+def stream_daily_collections(source: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """Running number and sum of payments per paid date, each repayment_id counted once.
 
-    Replays are dropped within the watermark; rows arriving after their day
-    has closed are not counted (the lateness allowance bounds the state).
+    Late rows are added to their day whenever they arrive, so the totals do not
+    depend on how the input is cut into files or batches.
     """
-    paid = source.filter(F.col("paid_date").isNotNull()).withColumn(
-        "paid_ts", F.col("paid_date").cast("timestamp")
-    )
-    daily = (
-        paid.withWatermark("paid_ts", lateness)
-        .dropDuplicates(["repayment_id", "paid_ts"])
-        .groupBy(F.window("paid_ts", "1 day"))
-        .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount_paid").alias("collected"))
-        .select(F.to_date(F.col("window.start")).alias("paid_date"), "payments", "collected")
+    daily = source.filter(F.col("paid_date").isNotNull()).dropDuplicates(["repayment_id"]) \
+        .groupBy("paid_date").agg(F.count(F.lit(1)).alias("payments"), F.sum("amount_paid").alias("collected"))
+    return update_stream(daily, target, checkpoint)
+
+
+def daily_collections(spark: SparkSession, target: str, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """(paid_date, payments, collected, closed): current totals of each day.
+
+    A day is closed once payments of more than ``lateness_days`` later have
+    arrived. What still comes in for a closed day corrects its total.
+    """
+    days = read_current(spark, target, ["paid_date"])
+    last = days.agg(F.max("paid_date")).first()[0]
+    return days.select(
+        "paid_date", "payments", F.col("collected").cast("decimal(22,2)").alias("collected"),
+        (F.col("paid_date") < F.date_sub(F.lit(last).cast("date"), lateness_days)).alias("closed"),
     )
-    return append_stream(daily, target, checkpoint)
 
 
 # Scores -----------------------------------------------------------------
@@ -270,7 +287,7 @@ def stream_missed_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _dirs(spark, "stream_missed_alerts")
     src = stream_table(spark, table_glob(root, "repayments"), "repayments")
     run_available(stream_missed_alerts(src, out, out.rsplit("/", 1)[0] + "/alerts", ckpt))
-    return read_current(spark, out, ["loan_id"]).select("loan_id", "alert_due", "missed_so_far")
+    return missed_loans(read_current(spark, out, ["loan_id", "due_date"]))
 
 
 def stream_monthly_default_rate_job(spark: SparkSession, root: str) -> DataFrame:
@@ -295,5 +312,4 @@ def stream_daily_collections_job(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _dirs(spark, "stream_daily_collections")
     src = stream_table(spark, table_glob(root, "repayments"), "repayments")
     run_available(stream_daily_collections(src, out, ckpt))
-    return spark.read.parquet(out).select("paid_date", "payments", F.col("collected").cast("decimal(22,2)"))
-
+    return daily_collections(spark, out)

@@ -70,16 +70,16 @@ def test_score_book_rows(spark, sf_small):
     assert all(a[1] <= b[1] for a, b in zip(pairs, pairs[1:]))
 
 
-def test_daily_collections_match_batch_sums_for_closed_days(spark, sf_small):
+def test_daily_collections_match_batch_sums(spark, sf_small):
     daily = streaming.stream_daily_collections_job(spark, sf_small).collect()
     reps = read_table(spark, sf_small, "repayments").dropDuplicates(["repayment_id"]).filter("paid_date is not null")
     want = {r.paid_date: (r.n, r.s) for r in reps.groupBy("paid_date").agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount_paid").alias("s")).collect()}
-    assert daily
+    assert len(daily) == len(want)
     for r in daily:
         assert (r.payments, r.collected) == want[r.paid_date]
     last = max(want)
-    assert all(r.paid_date <= last - dt.timedelta(days=29) for r in daily)
+    assert all(r.closed == (r.paid_date < last - dt.timedelta(days=30)) for r in daily)
 
 
 SKEWED_QUERIES = [

@@ -34,13 +34,69 @@ def test_clean_load_writes_parents_first_once(spark, scratch_dir):
     target = f"{scratch_dir}/tables"
     written, result = portfolio.load_portfolio(t, target)
     got = [tuple(r) for r in written.collect()]
-    assert got == [("loan_officer", 3), ("applicants", 3), ("credit_bureau", 3), ("loans", 5), ("repayments", 7)]
+    assert got == [("loan_officer", 3, 0), ("applicants", 3, 0), ("credit_bureau", 3, 0), ("loans", 5, 0), ("repayments", 7, 0)]
     assert result.enriched_loans.count() == 5
     again, _ = portfolio.load_portfolio(t, target)
     assert [tuple(r) for r in again.collect()] == got
     assert spark.read.parquet(f"{target}/loans").count() == 5
 
 
+def test_failed_load_reports_every_broken_rule_and_bad_row(spark, scratch_dir):
+    t = golden(spark)
+    t["loans"] = t["loans"].unionByName(t["loans"].filter("loan_id = 1"))
+    t["applicants"] = t["applicants"].unionByName(frame(spark, "applicants", [{"applicant_id": 9, "gender": "X"}]))
+    with pytest.raises(portfolio.PortfolioValidationError) as err:
+        portfolio.load_portfolio(t, f"{scratch_dir}/tables")
+    rules = {(v["tbl"], v["rule"]): v["violations"] for v in err.value.violations}
+    assert rules[("loans", "duplicate_key")] == 2 and rules[("applicants", "domain:gender")] == 1
+    assert err.value.bad_rows["applicants"] == 1 and err.value.bad_rows["loans"] == 2
+    assert not os.path.exists(f"{scratch_dir}/tables")
+
+
+def test_stopped_append_leaves_no_gap(spark, sf_small, scratch_dir, monkeypatch):
+    loans = distinct_rows(read_table(spark, sf_small, "loans"), "loan_id")
+    book, batch = loans.filter("loan_id % 2 = 0"), loans.filter("loan_id % 2 = 1")
+    target = f"{scratch_dir}/book"
+    append.write_book(book, target)
+    n, high = book.count(), book.agg(F.max("loan_id")).first()[0]
+    real = append.write_once
+
+    def stopped(df, path):
+        df.limit(5).write.parquet(f"{target}/_attempt-of-a-stopped-run")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(append, "write_once", stopped)
+    with pytest.raises(RuntimeError):
+        append.append_loans(batch, target)
+    assert append.read_book(spark, target).count() == n
+    monkeypatch.setattr(append, "write_once", real)
+    keys = sorted(r.loan_id for r in append.append_loans(batch, target).collect())
+    assert keys == list(range(high + 1, high + 1 + batch.count()))
+
+
+def test_streams_do_not_depend_on_how_files_are_cut(spark, sf_small, scratch_dir):
+    rows = read_table(spark, sf_small, "repayments")
+    results = []
+    for files in (1, 6):
+        source = f"{scratch_dir}/in-{files}"
+        rows.repartition(files, "loan_id", "due_date").write.parquet(source)
+        base = f"{scratch_dir}/out-{files}"
+
+        def src(source=source):
+            return streaming.stream_table(spark, source, "repayments", files_per_trigger=2)
+
+        streaming.run_available(streaming.stream_daily_collections(src(), f"{base}/days", f"{base}/ckpt-days"))
+        streaming.run_available(streaming.stream_missed_alerts(src(), f"{base}/missed", f"{base}/alerts", f"{base}/ckpt"))
+        days = streaming.daily_collections(spark, f"{base}/days")
+        alerts = spark.read.parquet(f"{base}/alerts")
+        assert alerts.count() == alerts.select("loan_id").distinct().count()
+        results.append((sorted(days.collect()), sorted(r.loan_id for r in alerts.select("loan_id").collect())))
+    assert results[0] == results[1]
+    paid = rows.filter("paid_date is not null").select("repayment_id").distinct().count()
+    assert sum(r.payments for r in results[0][0]) == paid
+    assert {r.closed for r in results[0][0]} == {True, False}
+
+
 def test_quarantine_load_accounts_for_every_row(spark, sf_small, scratch_dir):
     t = read_portfolio(spark, sf_small)
     out = {r.tbl: r for r in portfolio.load_with_quarantine(t, f"{scratch_dir}/ok", f"{scratch_dir}/bad").collect()}

@@ -82,18 +82,24 @@ def test_key_high_waters_per_table(spark, sf_small):
     assert got["loans"] == read_table(spark, sf_small, "loans").agg(F.max("loan_id")).first()[0]
 
 
-def test_write_once_finishes_a_stopped_write_and_refuses_stray_files(spark, scratch_dir):
+def test_write_once_ignores_stopped_attempts_and_refuses_stray_files(spark, scratch_dir):
     import pytest
 
     from loanbook.sources.writers import PartialOutputError
 
-    stopped = f"{scratch_dir}/stopped"
-    os.makedirs(f"{stopped}/_temporary/0")
-    assert write_once(spark.range(4), stopped) == 4
+    spark.range(2).write.parquet(f"{scratch_dir}/_attempt-stopped")
+    assert write_once(spark.range(4), f"{scratch_dir}/table") == 4
+    assert spark.read.parquet(f"{scratch_dir}/table").count() == 4
     stray = f"{scratch_dir}/stray"
-    os.makedirs(stray)
-    with open(f"{stray}/part-00000.parquet", "wb") as fh:
-        fh.write(b"made up for the test")
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(stray)
     with pytest.raises(PartialOutputError):
         write_once(spark.range(4), stray)
-    assert os.listdir(stray) == ["part-00000.parquet"]
+
+
+def test_dense_keys_of_many_wide_rows(spark):
+    rows = spark.range(1_000_000).selectExpr("hash(id) % 1000 as day", "id", "repeat('x', 50) as payload")
+    for partitions in (8, 200):
+        keyed = assign_keys(rows, "key", ["day", "id"], start=7, partitions=partitions)
+        assert tuple(keyed.selectExpr("count(distinct key)", "min(key)", "max(key)").first()) == (1_000_000, 7, 1_000_006)
+        ordered = keyed.selectExpr("corr(key, day) > 0.99").first()[0]
+        assert ordered
