@@ -25,6 +25,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
+from loanbook.llm.words import unused_name
 from loanbook.session import ship_package
 
 #: How the vocabulary's texts are cut before merging: contractions, then runs of letters, digits, signs and white space.
@@ -122,7 +123,7 @@ def _map_column(df: DataFrame, column: str, out: StructField, ranks: bytes, one:
             new = pa.array((one(tokenizer, x.as_py()) for x in batch.column(len(names))), kind)
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(names)], new], names=[*names, out.name])
 
-    return df.select(*names, df[column].alias("_input")).mapInArrow(run, StructType([*fields, out]))
+    return df.select(*names, df[column].alias(unused_name(names))).mapInArrow(run, StructType([*fields, out]))
 
 
 def encode_text(df: DataFrame, ranks: bytes, text: str = "text", ids: str = "token_ids") -> DataFrame:

@@ -43,6 +43,8 @@ RARE = 1e-5
 #: Shingles in one tile: 32 MB of hashes.
 TILE_SHINGLES = 4_000_000
 BITMAP_WORDS = 16
+#: Bits of the filter that keeps keys of a single text out of the shuffle: 8 MB at any size of the corpus.
+FILTER_BITS = 1 << 26
 
 
 @lru_cache(maxsize=4096)
@@ -119,8 +121,18 @@ def _nodes(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, node long")
 
 
-def _node_keys(docs: DataFrame, size: int, num: int, den: int) -> DataFrame:
-    """(key, node) for every key of every text."""
+def _key_filter(keys: DataFrame) -> np.ndarray:
+    """A bit for each key modulo the width."""
+    bit = F.col("key").bitwiseAND(FILTER_BITS - 1)
+    rows = keys.groupBy(F.shiftright(bit, 6).alias("place")).agg(F.bit_or(F.expr("shiftleft(1L, int(key & 63))")).alias("bits")).toPandas()
+    out = np.zeros(FILTER_BITS // 64, np.uint64)
+    out[rows["place"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+    return out
+
+
+def _node_keys(docs: DataFrame, size: int, num: int, den: int, wanted: np.ndarray | None = None) -> DataFrame:
+    """(key, node) for every key of every text, without most of those that the filter ``wanted`` lacks."""
+    sent = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,7 +140,11 @@ def _node_keys(docs: DataFrame, size: int, num: int, den: int) -> DataFrame:
             for s in _sets(batch.column(0), size):
                 if len(s) and (node := _node(s)) not in seen:
                     seen.add(node)
-                    keys.append(_keys(s, num, den))
+                    own = _keys(s, num, den)
+                    if sent.value is not None:
+                        bit = own & np.uint64(FILTER_BITS - 1)
+                        own = own[(sent.value[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)) == 1]
+                    keys.append(own)
                     nodes.append(np.full(len(keys[-1]), node))
             if keys:
                 yield pa.RecordBatch.from_arrays(
@@ -215,8 +231,9 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, similarity: tuple[in
     nodes = _nodes(docs, shingle_words).checkpoint()
 
     keys = _node_keys(docs, shingle_words, num, den)
-    shared = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least != most")
-    near = keys.join(shared, "key").where("node != least").select("node", "least").distinct()
+    shared = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least != most").checkpoint()
+    again = _node_keys(docs, shingle_words, num, den, _key_filter(shared))
+    near = again.join(shared, "key").where("node != least").select("node", "least").distinct()
     parts = components(near, "node", "least").withColumnRenamed("component", "part").checkpoint()
 
     # One text for each node, and as many tiles as the group needs.

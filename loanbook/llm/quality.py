@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from loanbook.llm.words import unused_name
 from loanbook.session import ship_package
 
 #: Labelled documents of each class: two thirds fill the dictionaries, the rest calibrate.
@@ -66,7 +67,7 @@ def _add_number(df: DataFrame, text: str, out: str, sent, number) -> DataFrame:
             sizes = np.array([(len(bad.compress(x)), len(good.compress(x)), len(x)) for x in raw], np.float64).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(names)], pa.array(number(model, *sizes.T), pa.float64())], names=[*names, out])
 
-    return df.select(*names, df[text].alias("_text")).mapInArrow(run, StructType([*fields, StructField(out, DoubleType())]))
+    return df.select(*names, df[text].alias(unused_name(names))).mapInArrow(run, StructType([*fields, StructField(out, DoubleType())]))
 
 
 def _difference(model: QualityModel, bad: np.ndarray, good: np.ndarray, size: np.ndarray) -> np.ndarray:
