@@ -43,8 +43,8 @@ RARE = 1e-5
 #: Shingles in one tile: 32 MB of hashes.
 TILE_SHINGLES = 4_000_000
 BITMAP_WORDS = 16
-#: Bits of the filter that keeps keys of a single text out of the shuffle: 8 MB at any size of the corpus.
-FILTER_BITS = 1 << 26
+#: Bits of the filter that keeps keys of a single text out of the shuffle: 2 MB at any size of the corpus.
+FILTER_BITS = 1 << 24
 
 
 @lru_cache(maxsize=4096)
