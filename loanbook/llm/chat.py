@@ -89,8 +89,9 @@ def final_messages(events: DataFrame) -> DataFrame:
                     key, role, log, last = (conv, message), "", [], None
                 role = role or by or ""
                 if seq is None or seq != last:
-                    # What an edit or a new start replaces need not be kept.
-                    log = [(kind, text)] if kind in ("edit", "regenerate") else [*log, (kind, text)]
+                    if kind in ("edit", "regenerate"):
+                        log = []  # what it replaces need not be kept
+                    log.append((kind, text))
                 last = seq
             yield pd.DataFrame(done, columns=["conv_id", "message", "role", "text"])
             done = []
