@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm.byte_bpe import decode_ids, encode_text, read_ranks
+from loanbook.llm.byte_bpe import encode_and_decode, read_ranks
 from loanbook.llm.decontaminate import find_benchmark
 from loanbook.llm.line_templates import drop_boilerplate
 from loanbook.llm.ngram_join import similar_groups
@@ -45,9 +45,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and the text as decoded from them."""
-    ranks = read_ranks()
-    coded = encode_text(docs, ranks).drop("text")
-    return decode_ids(coded, ranks, out="text").withColumn("text", F.col("text").cast("string")).withColumn("n_tokens", F.size("token_ids"))
+    coded = encode_and_decode(docs, read_ranks(), out="text")
+    return coded.withColumn("text", F.col("text").cast("string")).withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [

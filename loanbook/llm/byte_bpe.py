@@ -16,17 +16,15 @@ import base64
 import hashlib
 import os
 import re
-from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField
 
-from loanbook.llm.words import unused_name
-from loanbook.session import ship_package
+from loanbook.llm.columns import add_columns
 
 #: How the vocabulary's texts are cut before merging: contractions, then runs of letters, digits, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -110,20 +108,12 @@ def read_ranks(path: str | None = None) -> bytes:
         return f.read()
 
 
-def _map_column(df: DataFrame, column: str, out: StructField, ranks: bytes, one: Callable[[Tokenizer, object], object], kind: pa.DataType) -> DataFrame:
-    """``df`` with a column more, computed by a tokenizer from one of its columns."""
-    ship_package(df.sparkSession)
-    fields = [f for f in df.schema.fields if f.name != out.name]
-    names = [f.name for f in fields]
-    sent = df.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary file: under 1 MB
+def _ids_field(name: str) -> StructField:
+    return StructField(name, ArrayType(IntegerType(), False))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(sent.value)
-        for batch in batches:
-            new = pa.array((one(tokenizer, x.as_py()) for x in batch.column(len(names))), kind)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(names)], new], names=[*names, out.name])
 
-    return df.select(*names, df[column].alias(unused_name(names))).mapInArrow(run, StructType([*fields, out]))
+def _ids_array(rows: list[list[int]]) -> pa.Array:
+    return pa.array((np.array(ids, np.int32) for ids in rows), pa.list_(pa.int32()))
 
 
 def encode_text(df: DataFrame, ranks: bytes, text: str = "text", ids: str = "token_ids") -> DataFrame:
@@ -131,29 +121,46 @@ def encode_text(df: DataFrame, ranks: bytes, text: str = "text", ids: str = "tok
 
     Other columns pass through; one that has the name ``ids`` is replaced.
     """
-    return _map_column(df, text, StructField(ids, ArrayType(IntegerType(), False)), ranks,
-                       lambda t, x: np.array(t.encode(x or ""), np.int32), pa.list_(pa.int32()))
+    sent = df.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary file: under 1 MB
+    return add_columns(df, text, [_ids_field(ids)], lambda texts: [_ids_array([_tokenizer(sent.value).encode(x.as_py() or "") for x in texts])])
 
 
 def decode_ids(df: DataFrame, ranks: bytes, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
     """Add the bytes behind each row's token ids; null or no ids give no bytes."""
-    return _map_column(df, ids, StructField(out, BinaryType()), ranks, lambda t, x: t.decode(x or []), pa.binary())
+    sent = df.sparkSession.sparkContext.broadcast(ranks)
+    return add_columns(df, ids, [StructField(out, BinaryType())],
+                       lambda rows: [pa.array((_tokenizer(sent.value).decode(x.as_py() or []) for x in rows), pa.binary())])
+
+
+def encode_and_decode(df: DataFrame, ranks: bytes, text: str = "text", ids: str = "token_ids", out: str = "decoded") -> DataFrame:
+    """Add the token ids of each whole text and the bytes decoded from them, in one pass.
+
+    Does what ``encode_text`` and ``decode_ids`` do one after the other, which
+    would keep two Python workers busy for each task.
+    """
+    sent = df.sparkSession.sparkContext.broadcast(ranks)
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        tokenizer = _tokenizer(sent.value)
+        rows = [tokenizer.encode(x.as_py() or "") for x in texts]
+        return [_ids_array(rows), pa.array(map(tokenizer.decode, rows), pa.binary())]
+
+    return add_columns(df, text, [_ids_field(ids), StructField(out, BinaryType())], both)
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the text decoded from them."""
-    ranks = read_ranks()
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    coded = encode_text(docs, ranks).drop("text")
-    decoded = decode_ids(coded, ranks)
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("token_ids")
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()),
-                pa.array([hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest() for x in ids]),
-                pa.array([hashlib.sha256(x.as_py()).hexdigest() for x in batch.column("decoded")]),
-            ], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return decoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    sent = spark.sparkContext.broadcast(read_ranks())
+
+    def digest(texts: pa.Array) -> list[pa.Array]:
+        tokenizer = _tokenizer(sent.value)
+        rows = [tokenizer.encode(x.as_py() or "") for x in texts]
+        return [
+            pa.array(map(len, rows), pa.int64()),
+            pa.array((hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest() for ids in rows), pa.string()),
+            pa.array((hashlib.sha256(tokenizer.decode(ids)).hexdigest() for ids in rows), pa.string()),
+        ]
+
+    new = [StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()), StructField("decoded_sha256", StringType())]
+    return add_columns(docs, "text", new, digest).drop("text")

@@ -11,7 +11,6 @@ by a hash of their id. Scoring is one pass over the rows without a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -20,10 +19,9 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField
 
-from loanbook.llm.words import unused_name
-from loanbook.session import ship_package
+from loanbook.llm.columns import add_columns
 
 #: Labelled documents of each class: two thirds fill the dictionaries, the rest calibrate.
 SAMPLE_DOCS = 2000
@@ -53,21 +51,18 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=own, write_content_size=False)
 
 
-def _add_number(df: DataFrame, text: str, out: str, sent, number) -> DataFrame:
+def _add_number(df: DataFrame, text: str, out: str, model: QualityModel, number) -> DataFrame:
     """``df`` with a double computed from (model, size with bad, size with good, bytes) of its text."""
-    ship_package(df.sparkSession)
-    fields = [f for f in df.schema.fields if f.name != out]
-    names = [f.name for f in fields]
+    sent = df.sparkSession.sparkContext.broadcast(model)  # about 1 MB
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(texts: pa.Array) -> list[pa.Array]:
         model = sent.value
         good, bad = _compressor(model.good), _compressor(model.bad)
-        for batch in batches:
-            raw = [(x.as_py() or "").encode() for x in batch.column(len(names))]
-            sizes = np.array([(len(bad.compress(x)), len(good.compress(x)), len(x)) for x in raw], np.float64).reshape(-1, 3)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(names)], pa.array(number(model, *sizes.T), pa.float64())], names=[*names, out])
+        raw = ((x.as_py() or "").encode() for x in texts)
+        sizes = np.array([(len(bad.compress(x)), len(good.compress(x)), len(x)) for x in raw], np.float64).reshape(-1, 3)
+        return [pa.array(number(model, *sizes.T), pa.float64())]
 
-    return df.select(*names, df[text].alias(unused_name(names))).mapInArrow(run, StructType([*fields, StructField(out, DoubleType())]))
+    return add_columns(df, text, [StructField(out, DoubleType())], measure)
 
 
 def _difference(model: QualityModel, bad: np.ndarray, good: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -114,7 +109,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     excerpts = rows.where("fits").select("doc_id", "quality", F.substring("text", start, F.lit(EXCERPT_CHARS)).alias("text")).collect()
     content = [b"\n".join(r["text"].encode() for r in sorted(excerpts) if r["quality"] == q)[:DICTIONARY_BYTES] for q in (0, 1)]
     draft = QualityModel(content[1], content[0], 0.0, 0.0, 0.0)
-    sizes = _add_number(rows.where("not fits").withColumn("bytes", F.octet_length("text")), "text", "saved", spark.sparkContext.broadcast(draft),
+    sizes = _add_number(rows.where("not fits").withColumn("bytes", F.octet_length("text")), "text", "saved", draft,
                         lambda _, bad, good, size: bad - good).select("quality", "bytes", "saved").toPandas()
     if sizes["quality"].nunique() < 2:
         share = (shares[1] + 1) / (sum(shares.values()) + 2)
@@ -131,7 +126,7 @@ def score_quality(df: DataFrame, model: QualityModel, text: str = "text", out: s
 
     Other columns pass through; one that has the name ``out`` is replaced.
     """
-    return _add_number(df, text, out, df.sparkSession.sparkContext.broadcast(model), _score)  # about 1 MB
+    return _add_number(df, text, out, model, _score)
 
 
 def held_out(column: str = "doc_id"):

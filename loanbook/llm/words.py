@@ -84,11 +84,6 @@ class Words:
         return np.diff(self.bounds)
 
 
-def unused_name(names: list[str]) -> str:
-    """A column name that none of ``names`` has, whatever their case."""
-    return max(names, key=len, default="") + "_"
-
-
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes and offsets of a string column; a null is an empty text."""
     if texts.null_count:

@@ -118,6 +118,9 @@ def test_byte_bpe_equals_the_library_and_decodes(docs, monkeypatch):
     assert tokenizer.decode(tokenizer.encode(blank)) == blank.encode()
     back = byte_bpe.decode_ids(byte_bpe.encode_text(docs, ranks), ranks).select("text", "decoded", "n_dropped").collect()
     assert len(back) == docs.count() and all(bytes(r.decoded) == (r.text or "").encode() for r in back)
+    texts = {d[0]: d[1] or "" for d in corpus()}
+    replaced = byte_bpe.encode_and_decode(docs, ranks, ids="N_DROPPED", out="text").collect()
+    assert all(bytes(r.text).decode() == texts[r.doc_id] and r.N_DROPPED == tokenizer.encode(texts[r.doc_id]) for r in replaced)
 
 
 def test_token_totals_are_additive_and_batches_count_once(spark, scratch_dir):
