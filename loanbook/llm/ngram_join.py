@@ -1,13 +1,15 @@
 """Join of documents by the Jaccard similarity of their word n-grams.
 
-The join is exact: it finds the groups that all links between documents form,
-without listing the pairs inside a group.
+The join finds the groups that all links between documents form, without
+listing the pairs inside a group.
 
 1. **Signatures.** Each text becomes its set of distinct shingle hashes. Sets
-   are banded by size. Within a band, the hash range is cut into more parts
-   than two similar sets can differ in, so at least one part is equal in both
-   (sets of up to ``SMALL`` shingles use a few of their smallest hashes). One
-   key stands for one part. Equal sets count as one node from here on.
+   are banded by size. Within a band, shingles are dealt into parts, several
+   times over. One key stands for the content of one part. There are so many
+   parts that two similar sets have an equal one, but for a chance of ``RARE``.
+   Parts hold several shingles each, so texts that merely share a passage
+   seldom meet. Sets of up to ``SMALL`` shingles use a few of their smallest
+   hashes. Equal sets count as one node from here on.
 2. **Candidate groups** are the connected components of nodes that share keys.
 3. **Tiles.** Each group is checked in tiles of bounded size, ordered by set
    size. A hashed bitmap for each set bounds from below how many shingles two
@@ -35,59 +37,53 @@ from loanbook.llm.words import Words, chunks, mix, shingles
 from loanbook.session import checkpoint_dir, ship_package
 
 #: Sets up to this size are matched by single shingles instead of parts.
-SMALL = 100
+SMALL = 30
 #: Each band's largest size over its smallest.
 BAND = 1.3
-#: How likely a set may be to have more empty parts than allowed for.
-RARE = 1e-5
+#: How often shingles are dealt into parts.
+DEALS = 4
+#: How likely two sets that are just similar enough may be to have no part in common.
+RARE = 1e-8
 #: Shingles in one tile: 32 MB of hashes.
 TILE_SHINGLES = 4_000_000
-BITMAP_WORDS = 16
+#: Least bits of a set's bitmap; larger sets have two for each shingle.
+BITMAP_BITS = 1024
 #: Bits of the filter that keeps keys of a single text out of the shuffle: 2 MB at any size of the corpus.
 FILTER_BITS = 1 << 24
 
 
 @lru_cache(maxsize=4096)
-def _parts(band: int, num: int, den: int) -> tuple[int, int]:
-    """Parts of the hash range in a band, and how many of them may be empty.
+def _parts(band: int, num: int, den: int) -> int:
+    """Parts in each deal of a band.
 
-    A set of ``low`` or more shingles that is similar to one of up to ``high``
-    differs from it in at most ``high * (den - num) / num`` shingles. Parts
-    that are empty in both sets do not count as a match, so some are added for
-    them. Sets with more empty parts than that share one more key.
+    A set of the band differs from a similar one that is no smaller in at most
+    ``high * (den - num) / num`` shingles. A part stays equal if none of them
+    falls into it. That all parts are hit is no likelier than if each were hit
+    independently of the others.
     """
-    low, high = SMALL * BAND**band, SMALL * BAND ** (band + 1)
-    differ, spare = int(high * (den - num) / num) + 1, 0
-    while True:
-        parts = differ + 1 + spare
-        mean = parts * np.exp(-low / parts)
-        chance, need = np.exp(-mean), 0  # that exactly ``need`` parts are empty
-        while need < mean or chance > RARE:
-            need += 1
-            chance *= mean / need
-        if need <= spare:
-            return parts, spare
-        spare += 1
+    differ, parts = int(SMALL * BAND ** (band + 1) * (den - num) / num) + 1, 2
+    while DEALS * parts * np.log1p(-((1 - 1 / parts) ** differ)) > np.log(RARE):
+        parts += 1
+    return parts
 
 
 def _keys(s: np.ndarray, num: int, den: int) -> np.ndarray:
     """Keys of a sorted set of hashes; two similar sets have at least one in common."""
-    n = np.uint64(len(s))
-    out = []
-    if len(s) * num <= SMALL * den:
+    out = [np.zeros(0, np.uint64)]
+    if len(s) and len(s) * num <= SMALL * den:
         out.append(mix(s[:len(s) - -(-len(s) * num // den) + 1]))
     # The smaller set of a similar pair has a size from len(s) * num / den to len(s).
-    for band in range(max(0, _band(len(s) * num / den)), _band(len(s)) + 1) if len(s) > SMALL else ():
-        parts, spare = _parts(band, num, den)
-        edges = (np.arange(1, parts, dtype=np.float64) * (2.0**64 / parts)).astype(np.uint64)
-        cuts = np.concatenate([[0], np.searchsorted(s, edges), [len(s)]])
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(s ^ np.uint64(band + 1)))])
-        filled = np.flatnonzero(cuts[1:] > cuts[:-1])
-        sums = total[cuts[1:]][filled] - total[cuts[:-1]][filled]
-        out.append(mix(sums + mix(filled.astype(np.uint64) + np.uint64(band << 32))))
-        if parts - len(filled) > spare:
-            out.append(mix(np.array([(band << 32) | 0xFFFFFFFF], np.uint64)))
-    return np.concatenate(out) if n else np.zeros(0, np.uint64)
+    bands = range(max(0, _band(len(s) * num / den)), _band(len(s)) + 1) if len(s) > SMALL else ()
+    for deal in range(DEALS if bands else 0):
+        dealt = mix(s ^ np.uint64(deal + 1))
+        for band in bands:
+            parts = _parts(band, num, den)
+            place = ((dealt >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+            sums = np.zeros(parts, np.uint64)
+            np.add.at(sums, place, mix(dealt))
+            filled = np.flatnonzero(sums)
+            out.append(mix(sums[filled] + mix(filled.astype(np.uint64) + np.uint64((band << 40) + (deal << 32)))))
+    return np.concatenate(out)
 
 
 def _band(size: float) -> int:
@@ -153,10 +149,14 @@ def _node_keys(docs: DataFrame, size: int, num: int, den: int, wanted: np.ndarra
     return docs.select("text").mapInArrow(run, "key long, node long")
 
 
-def _bitmap(s: np.ndarray) -> np.ndarray:
+def _bitmap(s: np.ndarray, bits: int) -> np.ndarray:
     """A bit for each hash value modulo the width, flipped by every shingle that has it."""
-    bits = np.bincount((mix(s) % np.uint64(64 * BITMAP_WORDS)).astype(np.int64), minlength=64 * BITMAP_WORDS) & 1
-    return np.packbits(bits.astype(np.uint8)).view(np.uint64)
+    flips = np.bincount((mix(s) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.uint64)
+
+
+def _bitmap_bits(size: int) -> int:
+    return max(BITMAP_BITS, 1 << int(2 * size - 1).bit_length())
 
 
 def linked(sets: list[np.ndarray], num: int, den: int, classes: np.ndarray | None = None) -> list[tuple[int, int]]:
@@ -166,7 +166,9 @@ def linked(sets: list[np.ndarray], num: int, den: int, classes: np.ndarray | Non
     """
     sizes = np.array([len(s) for s in sets])
     order = np.argsort(sizes, kind="stable")
-    sizes, maps = sizes[order], np.stack([_bitmap(sets[i]) for i in order])
+    sizes = sizes[order]
+    bits = np.array([_bitmap_bits(n) for n in sizes])
+    maps: dict[int, tuple[int, np.ndarray]] = {}  # by width: first node and bitmaps of all that nodes of this width can be similar to
     groups = np.arange(len(sets)) if classes is None else np.unique(np.asarray(classes)[order], return_inverse=True)[1]
     waiting = np.ones(len(sets), bool)
     left = np.arange(len(sets))  # nodes whose class has not been reached, by size
@@ -185,13 +187,19 @@ def linked(sets: list[np.ndarray], num: int, den: int, classes: np.ndarray | Non
             near = left[lo:hi]
             if not len(near):
                 continue
-            apart = np.bitwise_count(maps[near] ^ maps[i]).sum(axis=1, dtype=np.int64)
+            if bits[i] not in maps:
+                own = sizes[bits == bits[i]]
+                first, end = np.searchsorted(sizes, -(-own[0] * num // den), "left"), np.searchsorted(sizes, own[-1] * den // num, "right")
+                maps[bits[i]] = (first, np.stack([_bitmap(sets[j], bits[i]) for j in order[first:end]]))
+            first, rows = maps[bits[i]]
+            apart = np.bitwise_count(rows[near - first] ^ rows[i - first]).sum(axis=1, dtype=np.int64)
             both = sizes[near] + sizes[i]
             for j in near[(both - apart) * den >= (both + apart) * num]:
                 if not waiting[j]:
                     continue
                 a, b = sets[order[i]], sets[order[j]]
-                same = len(a) + len(b) - len(np.union1d(a, b))
+                merged = np.sort(np.concatenate([a, b]), kind="stable")
+                same = int(np.count_nonzero(merged[1:] == merged[:-1]))
                 if same * den >= (len(a) + len(b) - same) * num:
                     found.append((int(order[i]), int(order[j])))
                     own = np.flatnonzero(groups == groups[j]) if classes is not None else [j]
@@ -264,8 +272,9 @@ def _across_tiles(docs: DataFrame, wide: DataFrame, links: DataFrame, classes: D
         sums = now.groupBy("part", "class").agg(F.sum("n").alias("size"), F.min("node").alias("node"))
         ranked = sums.withColumn("largest", F.max(F.struct("size", "class")).over(Window.partitionBy("part"))["class"])
         if not last:
-            heads = now.join(ranked.select("node", F.col("largest")), "node").withColumn("tile", F.pmod(F.xxhash64("class"), F.ceil(F.col("tiles") / 8)).cast("int"))
-            rows = heads.drop("largest")
+            heads = now.join(ranked.select("node"), "node")
+            needed = heads.groupBy("part").agg(F.ceil(F.sum("n") / tile_shingles).cast("int").alias("needed"))
+            rows = heads.join(needed, "part").withColumn("tile", F.pmod(F.xxhash64("class"), "needed").cast("int"))
         else:
             now = now.join(ranked.select("part", "class", "largest"), ["part", "class"])
             minor = now.where("class != largest")
