@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions import half_up_int, half_up_quotient
@@ -146,10 +146,44 @@ def rule_vs_model_comparison(scores: DataFrame, loans: DataFrame, applicants: Da
     )
 
 
+LEAST_SHARE = 0.0001
+
+
+def score_drift(scores: DataFrame) -> DataFrame:
+    """Population stability index of each model's risk tiers, per quarter, against its first year.
+
+    A share below ``LEAST_SHARE`` counts as that, so that an empty tier keeps
+    the index finite. Windows run over one row per model and quarter.
+    """
+    tiers = DOMAINS[("ml_scores", "risk_tier")]
+    counts = (
+        distinct_rows(scores, "score_id")
+        .filter(F.col("scored_at").isNotNull() & F.col("risk_tier").isin(*tiers))
+        .groupBy("model_version", F.trunc("scored_at", "quarter").alias("quarter"))
+        .agg(F.count(F.lit(1)).alias("scores"),
+             *[F.count_if(F.col("risk_tier") == t).alias(f"_n{i}") for i, t in enumerate(tiers)])
+    )
+    model = Window.partitionBy("model_version")
+    based = counts.withColumn("_base", F.year("quarter") == F.min(F.year("quarter")).over(model))
+
+    def share(part: Column, whole: Column) -> Column:
+        return F.greatest(part / whole, F.lit(LEAST_SHARE))
+
+    def in_base(c: str) -> Column:
+        return F.sum(F.when(F.col("_base"), F.col(c))).over(model)
+
+    psi = F.lit(0.0)
+    for i in range(len(tiers)):
+        s, b = share(F.col(f"_n{i}"), F.col("scores")), share(in_base(f"_n{i}"), in_base("scores"))
+        psi = psi + (s - b) * F.log(s / b)
+    return based.select("model_version", "quarter", "scores", psi.alias("psi"))
+
+
 __all__ = [
     "classify_scores",
     "latest_score_per_loan",
     "model_calibration",
     "rule_vs_model_comparison",
+    "score_drift",
     "score_ingest",
 ]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.operators import approx, reports, rules, sampling, servicing
+from loanbook.operators import approx, history, reports, rules, sampling, servicing
 from loanbook.operators.rows import bureau_as_of, distinct_rows
 from loanbook.plans.portfolio import LOADED_TABLES, transform_portfolio
 from loanbook.sources import read_portfolio, read_table
@@ -163,6 +163,18 @@ def roll_rate_matrix(spark: SparkSession, root: str) -> DataFrame:
     return servicing.roll_rate_matrix(_t(spark, root, "loans"), _t(spark, root, "repayments"))
 
 
+def portfolio_at_risk(spark: SparkSession, root: str) -> DataFrame:
+    return servicing.portfolio_at_risk(_t(spark, root, "loans"), _t(spark, root, "repayments"))
+
+
+def payment_allocation(spark: SparkSession, root: str) -> DataFrame:
+    return servicing.payment_allocation(_t(spark, root, "loans"), _t(spark, root, "repayments"))
+
+
+def borrower_history_at_application(spark: SparkSession, root: str) -> DataFrame:
+    return history.borrower_history_at_application(_t(spark, root, "loans"), _t(spark, root, "repayments"))
+
+
 def schedule_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return servicing.schedule_reconciliation(_t(spark, root, "loans"), _t(spark, root, "repayments"))
 
