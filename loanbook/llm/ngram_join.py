@@ -40,7 +40,7 @@ from loanbook.session import checkpoint_dir, ship_package
 SMALL = 30
 #: Each band's largest size over its smallest.
 BAND = 1.3
-#: How often shingles are dealt into parts.
+#: How often shingles are dealt into parts: once for each half of two hashes.
 DEALS = 4
 #: How likely two sets that are just similar enough may be to have no part in common.
 RARE = 1e-8
@@ -72,17 +72,19 @@ def _keys(s: np.ndarray, num: int, den: int) -> np.ndarray:
     out = [np.zeros(0, np.uint64)]
     if len(s) and len(s) * num <= SMALL * den:
         out.append(mix(s[:len(s) - -(-len(s) * num // den) + 1]))
+    if len(s) <= SMALL:
+        return np.concatenate(out)
+    # Each deal goes by 32 bits of its own. All deals of a band are summed at once.
+    more = mix(s)
+    bits = np.stack([half for h in (s, more) for half in (h >> np.uint64(32), h & np.uint64(0xFFFFFFFF))])
     # The smaller set of a similar pair has a size from len(s) * num / den to len(s).
-    bands = range(max(0, _band(len(s) * num / den)), _band(len(s)) + 1) if len(s) > SMALL else ()
-    for deal in range(DEALS if bands else 0):
-        dealt = mix(s ^ np.uint64(deal + 1))
-        for band in bands:
-            parts = _parts(band, num, den)
-            place = ((dealt >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-            sums = np.zeros(parts, np.uint64)
-            np.add.at(sums, place, mix(dealt))
-            filled = np.flatnonzero(sums)
-            out.append(mix(sums[filled] + mix(filled.astype(np.uint64) + np.uint64((band << 40) + (deal << 32)))))
+    for band in range(max(0, _band(len(s) * num / den)), _band(len(s)) + 1):
+        parts = _parts(band, num, den)
+        place = (bits * np.uint64(parts) >> np.uint64(32)).astype(np.int64) + np.arange(DEALS)[:, None] * parts
+        sums = np.zeros(DEALS * parts, np.uint64)
+        np.add.at(sums, place.ravel(), np.tile(more, DEALS))
+        filled = np.flatnonzero(sums)
+        out.append(mix(sums[filled] + mix(filled.astype(np.uint64) + np.uint64(band << 40))))
     return np.concatenate(out)
 
 
