@@ -28,6 +28,7 @@ SAMPLE_DOCS = 2000
 EXCERPT_CHARS = 1000
 DICTIONARY_BYTES = 512 * 1024
 LEVEL = 6
+PIECE_BYTES = 4096
 #: A text's difference counts as if this many average bytes came with it, so that short texts score near the average.
 PRIOR_BYTES = 50
 ACCEPT = 0.7
@@ -51,6 +52,11 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=own, write_content_size=False)
 
 
+def _compressed_size(compressor: zstandard.ZstdCompressor, text: bytes) -> int:
+    """Bytes of all pieces of ``text``; an empty text is one empty piece."""
+    return sum(len(compressor.compress(text[i:i + PIECE_BYTES])) for i in range(0, max(len(text), 1), PIECE_BYTES))
+
+
 def _add_number(df: DataFrame, text: str, out: str, model: QualityModel, number) -> DataFrame:
     """``df`` with a double computed from (model, size with bad, size with good, bytes) of its text."""
     sent = df.sparkSession.sparkContext.broadcast(model)  # about 1 MB
@@ -59,7 +65,7 @@ def _add_number(df: DataFrame, text: str, out: str, model: QualityModel, number)
         model = sent.value
         good, bad = _compressor(model.good), _compressor(model.bad)
         raw = ((x.as_py() or "").encode() for x in texts)
-        sizes = np.array([(len(bad.compress(x)), len(good.compress(x)), len(x)) for x in raw], np.float64).reshape(-1, 3)
+        sizes = np.array([(_compressed_size(bad, x), _compressed_size(good, x), len(x)) for x in raw], np.float64).reshape(-1, 3)
         return [pa.array(number(model, *sizes.T), pa.float64())]
 
     return add_columns(df, text, [StructField(out, DoubleType())], measure)

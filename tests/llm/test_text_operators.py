@@ -155,6 +155,15 @@ def test_quality_on_held_out_labels_and_odd_rows(spark, docs, empty, sf_medium):
     assert quality.score_quality(empty, model).count() == 0
 
 
+def test_quality_of_a_long_text_is_that_of_its_parts(spark):
+    rng = random.Random(5)
+    good, bad = ([" ".join("".join(rng.choices(letters, k=6)) for _ in range(12)) for _ in range(300)] for letters in ("abcdefgh", "stuvwxyz"))
+    model = quality.QualityModel("\n".join(good).encode(), "\n".join(bad).encode(), 0.0, -2.0, 20.0)
+    rows = [(size, "\n".join(rng.choices(good, k=size))) for size in (50, 500, 20_000)]
+    scores = {r.lines: r.score for r in quality.score_quality(spark.createDataFrame(rows, "lines int, text string"), model).collect()}
+    assert min(scores.values()) > 0.9, scores
+
+
 def test_repeated_passages_match_brute_force(docs, empty):
     first, want = {}, {}
     for i, text, *_ in corpus():
