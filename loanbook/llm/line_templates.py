@@ -3,9 +3,9 @@
 As in the Drain log parser (He et al., 2017), a line goes down a tree of fixed
 depth: by its number of words, then by its first words and its last, where
 words with digits count as variable fields. The rest of the line is cut into a
-few fields. Each leaf keeps the most frequent content of every field; lines
-that agree with it in all but one field share the leaf's template, and the
-differing field is variable. Other lines are templates of their own.
+few fields. Lines of a leaf that agree in all but one field share a template,
+and the differing field is variable. A line follows one template for each field
+that can be left out, and a leaf holds any number of templates.
 
 A template is boilerplate if it stands in many documents and, for most of
 them, between different neighbours. Lines that come along with their
@@ -34,7 +34,7 @@ _VARIABLE = np.uint64(0x5851F42D4C957F2D)
 
 
 def _lines(texts: pa.Array, keys: pa.Array) -> Iterator[pa.RecordBatch]:
-    """A row for each line that has words: its place, leaf, fields, whole content and neighbours."""
+    """A row for each line that has words: its place, leaf, neighbours and templates."""
     for start, end, data, offsets in chunks(texts):
         words = Words(data, offsets)
         if not len(words.hashes):
@@ -54,16 +54,18 @@ def _lines(texts: pa.Array, keys: pa.Array) -> Iterator[pa.RecordBatch]:
         field = np.minimum(place * FIELDS // np.repeat(size, size), FIELDS - 1)
         placed = mix(hashes + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         parts = np.stack([np.add.reduceat(np.where(field == i, placed, np.uint64(0)), first) for i in range(FIELDS)])
-        whole = mix(parts.sum(axis=0, dtype=np.uint64) + size.astype(np.uint64))
+        together = parts.sum(axis=0, dtype=np.uint64)
+        whole = mix(together + size.astype(np.uint64))
         same_row = row[first][1:] == row[first][:-1]
         around = np.zeros((2, len(first)), np.uint64)
         around[0, 1:] = np.where(same_row, whole[:-1], np.uint64(0))
         around[1, :-1] = np.where(same_row, whole[1:], np.uint64(0))
         near = mix(around[0] + mix(around[1] + np.uint64(1)))
+        templates = [mix(mix(together - part + np.uint64(i)) + leaf) for i, part in enumerate(parts)]
         yield pa.RecordBatch.from_arrays(
             [keys.slice(start, end - start).take(pa.array(row[first])), pa.array(line[first].astype(np.int32)),
-             *(pa.array(x.view(np.int64)) for x in (leaf, whole, near, *parts))],
-            names=["row", "line", "leaf", "whole", "near", *(f"f{i}" for i in range(FIELDS))])
+             *(pa.array(x.view(np.int64)) for x in (leaf, near, *templates))],
+            names=["row", "line", "leaf", "near", *(f"t{i}" for i in range(FIELDS))])
 
 
 def boilerplate_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -75,18 +77,14 @@ def boilerplate_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Da
         for batch in batches:
             yield from _lines(batch.column(1), batch.column(0))
 
-    fields = [f"f{i}" for i in range(FIELDS)]
-    lines = docs.select("row", "text").mapInArrow(run, "row long, line int, leaf long, whole long, near long, " + ", ".join(f"{f} long" for f in fields))
+    templates = [f"t{i}" for i in range(FIELDS)]
+    lines = docs.select("row", "text").mapInArrow(run, "row long, line int, leaf long, near long, " + ", ".join(f"{t} long" for t in templates))
     lines = lines.checkpoint()
     busy = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
-    lines = lines.join(busy, "leaf")
-    usual = lines.select("leaf", F.posexplode(F.array(*fields)).alias("field", "content")).groupBy("leaf", "field", "content").count() \
-        .groupBy("leaf").pivot("field", list(range(FIELDS))).agg(F.max(F.struct("count", "content"))["content"])
-    agree = sum((F.col(f) == F.col(str(i))).cast("int") for i, f in enumerate(fields))
-    named = lines.join(usual, "leaf").withColumn("template", F.when(agree >= FIELDS - 1, F.col("leaf")).otherwise(F.col("whole")))
+    named = lines.join(busy, "leaf").select("row", "line", "near", F.explode(F.array(*templates)).alias("template"))
     recurring = named.groupBy("template").agg(F.countDistinct("row").alias("documents"), F.countDistinct("near").alias("surroundings")) \
         .where((F.col("documents") >= min_documents) & (2 * F.col("surroundings") >= F.col("documents"))).select("template")
-    return named.join(recurring, "template").select("row", "line")
+    return named.join(recurring, "template").select("row", "line").distinct()
 
 
 def drop_boilerplate(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:

@@ -146,6 +146,25 @@ def test_boilerplate_lines_go_and_copies_stay(spark, docs, empty):
     assert line_templates.drop_boilerplate(docs).count() == docs.count() and line_templates.drop_boilerplate(empty).count() == 0
 
 
+def without_boilerplate(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in line_templates.drop_boilerplate(rows).orderBy("doc_id").collect()]
+
+
+def unique_lines(seed):
+    rng = random.Random(seed)
+    return lambda n: [" ".join("".join(rng.choices("abcdef", k=4)) for _ in range(8)) for _ in range(n)]
+
+
+def test_boilerplate_templates_that_share_a_leaf(spark):
+    line = unique_lines(6)
+    name = lambda: line(1)[0].split()[0]
+    forms = ["Read more about {} in our large weekly garden letter today", "Read more about {} on these pages for young sailors today"]
+    own = [line(2) for _ in range(60)]
+    got = without_boilerplate(spark, ["\n".join([a, forms[i % 3 == 0].format(name()), b]) for i, (a, b) in enumerate(own)])
+    assert got == ["\n".join(x) for x in own]
+
+
 def test_quality_on_held_out_labels_and_odd_rows(spark, docs, empty, sf_medium):
     scored = quality.document_quality(spark, sf_medium).where("held_out").join(spark.read.parquet(f"{sf_medium}/labels.parquet"), "doc_id")
     assert scored.selectExpr("avg(int(predicted = quality))").first()[0] > 0.75
