@@ -7,8 +7,8 @@ few fields. Lines of a leaf that agree in all but one field share a template,
 and the differing field is variable. A line follows one template for each field
 that can be left out, and a leaf holds any number of templates.
 
-A template is boilerplate if it stands in many documents and, for most of
-them, between different neighbours. Lines that come along with their
+A template is boilerplate if it stands in many documents between different
+neighbours, however many copies some of them have. Lines that come along with their
 neighbours belong to copies of whole documents; those are not this operator's
 task and stay.
 
@@ -83,7 +83,7 @@ def boilerplate_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Da
     busy = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
     named = lines.join(busy, "leaf").select("row", "line", "near", F.explode(F.array(*templates)).alias("template"))
     recurring = named.groupBy("template").agg(F.countDistinct("row").alias("documents"), F.countDistinct("near").alias("surroundings")) \
-        .where((F.col("documents") >= min_documents) & (2 * F.col("surroundings") >= F.col("documents"))).select("template")
+        .where((F.col("documents") >= min_documents) & (F.col("surroundings") >= min_documents)).select("template")
     return named.join(recurring, "template").select("row", "line").distinct()
 
 

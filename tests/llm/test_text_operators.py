@@ -156,6 +156,13 @@ def unique_lines(seed):
     return lambda n: [" ".join("".join(rng.choices("abcdef", k=4)) for _ in range(8)) for _ in range(n)]
 
 
+def test_boilerplate_goes_from_copies_too(spark):
+    line = unique_lines(5)
+    shared, copied, own = line(1), line(6), [line(4) for _ in range(30)]
+    got = without_boilerplate(spark, ["\n".join([*a[:2], *shared, *a[2:]]) for a in own] + ["\n".join([*copied[:3], *shared, *copied[3:]])] * 100)
+    assert got == ["\n".join(a) for a in own] + ["\n".join(copied)] * 100
+
+
 def test_boilerplate_templates_that_share_a_leaf(spark):
     line = unique_lines(6)
     name = lambda: line(1)[0].split()[0]
