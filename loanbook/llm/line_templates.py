@@ -7,10 +7,13 @@ few fields. Lines of a leaf that agree in all but one field share a template,
 and the differing field is variable. A line follows one template for each field
 that can be left out, and a leaf holds any number of templates.
 
-A template is boilerplate if it stands in many documents between different
-neighbours, however many copies some of them have. Lines that come along with their
-neighbours belong to copies of whole documents; those are not this operator's
-task and stay.
+A template that stands in many documents recurs. It is boilerplate if it also
+has many different surroundings: the nearest lines before and after it that
+follow no recurring template, so that a block of several lines is judged as a
+whole. Copies of a document have the same surroundings and count once. Near
+copies differ in a few lines; a document with less than ``OWN_SHARE`` of its
+words in lines of its own is taken for one and doesn't count. Text that only
+copies share is not this operator's task and stays.
 
 Counts are partial aggregates, so a very frequent line is no burden.
 """
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanbook.llm.words import Words, chunks, mix
@@ -30,11 +33,12 @@ from loanbook.session import checkpoint_dir, ship_package
 LEADING_WORDS = 3
 FIELDS = 4
 MIN_DOCUMENTS = 10
+OWN_SHARE = 0.2
 _VARIABLE = np.uint64(0x5851F42D4C957F2D)
 
 
 def _lines(texts: pa.Array, keys: pa.Array) -> Iterator[pa.RecordBatch]:
-    """A row for each line that has words: its place, leaf, neighbours and templates."""
+    """A row for each line that has words: its place, number of words, leaf, whole content and templates."""
     for start, end, data, offsets in chunks(texts):
         words = Words(data, offsets)
         if not len(words.hashes):
@@ -55,17 +59,11 @@ def _lines(texts: pa.Array, keys: pa.Array) -> Iterator[pa.RecordBatch]:
         placed = mix(hashes + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         parts = np.stack([np.add.reduceat(np.where(field == i, placed, np.uint64(0)), first) for i in range(FIELDS)])
         together = parts.sum(axis=0, dtype=np.uint64)
-        whole = mix(together + size.astype(np.uint64))
-        same_row = row[first][1:] == row[first][:-1]
-        around = np.zeros((2, len(first)), np.uint64)
-        around[0, 1:] = np.where(same_row, whole[:-1], np.uint64(0))
-        around[1, :-1] = np.where(same_row, whole[1:], np.uint64(0))
-        near = mix(around[0] + mix(around[1] + np.uint64(1)))
         templates = [mix(mix(together - part + np.uint64(i)) + leaf) for i, part in enumerate(parts)]
         yield pa.RecordBatch.from_arrays(
-            [keys.slice(start, end - start).take(pa.array(row[first])), pa.array(line[first].astype(np.int32)),
-             *(pa.array(x.view(np.int64)) for x in (leaf, near, *templates))],
-            names=["row", "line", "leaf", "near", *(f"t{i}" for i in range(FIELDS))])
+            [keys.slice(start, end - start).take(pa.array(row[first])), pa.array(line[first].astype(np.int32)), pa.array(size.astype(np.int32)),
+             *(pa.array(x.view(np.int64)) for x in (leaf, mix(together + size.astype(np.uint64)), *templates))],
+            names=["row", "line", "words", "leaf", "whole", *(f"t{i}" for i in range(FIELDS))])
 
 
 def boilerplate_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -78,13 +76,32 @@ def boilerplate_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Da
             yield from _lines(batch.column(1), batch.column(0))
 
     templates = [f"t{i}" for i in range(FIELDS)]
-    lines = docs.select("row", "text").mapInArrow(run, "row long, line int, leaf long, near long, " + ", ".join(f"{t} long" for t in templates))
+    lines = docs.select("row", "text").mapInArrow(run, "row long, line int, words int, leaf long, whole long, " + ", ".join(f"{t} long" for t in templates))
     lines = lines.checkpoint()
-    busy = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
-    named = lines.join(busy, "leaf").select("row", "line", "near", F.explode(F.array(*templates)).alias("template"))
-    recurring = named.groupBy("template").agg(F.countDistinct("row").alias("documents"), F.countDistinct("near").alias("surroundings")) \
-        .where((F.col("documents") >= min_documents) & (F.col("surroundings") >= min_documents)).select("template")
-    return named.join(recurring, "template").select("row", "line").distinct()
+    # Key tables are checkpointed so that Spark can split the joins' largest partitions.
+    busy = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf").checkpoint()
+    named = lines.join(busy, "leaf").select("row", "line", F.explode(F.array(*templates)).alias("template"))
+    recurring = named.groupBy("template").agg(F.countDistinct("row").alias("documents")).where(F.col("documents") >= min_documents)
+    shared = named.join(recurring.select("template").checkpoint(), "template").select("row", "line", "template").checkpoint()
+    boilerplate = _surroundings(lines, shared).groupBy("template").agg(F.countDistinct("near").alias("surroundings")) \
+        .where(F.col("surroundings") >= min_documents).select("template").checkpoint()
+    return shared.join(boilerplate, "template").select("row", "line").distinct()
+
+
+def _surroundings(lines: DataFrame, shared: DataFrame) -> DataFrame:
+    """(row, template, near): what stands around each recurring template in each document that is no near copy."""
+    both = lines.select("row", "line", "words", "whole", F.lit(None).cast("long").alias("template")) \
+        .unionByName(shared.select("row", "line", F.lit(0).alias("words"), F.lit(None).cast("long").alias("whole"), "template"))
+    each = both.repartition("row").groupBy("row", "line").agg(F.max("words").alias("words"), F.max("whole").alias("whole"), F.collect_set("template").alias("templates"))
+    own = F.size("templates") == 0
+    document = Window.partitionBy("row")
+    nearest = [F.last(F.when(own, F.col("whole")), ignorenulls=True).over(document.orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+               for order in (F.col("line"), F.col("line").desc())]
+    share = F.sum(F.when(own, F.col("words")).otherwise(0)).over(document) / F.sum("words").over(document)
+    placed = each.select("row", "templates", F.xxhash64(*(F.coalesce(x, F.lit(0)) for x in nearest)).alias("near"), share.alias("share"))
+    # A line that a document repeats counts once.
+    return placed.where(F.col("share") >= OWN_SHARE).select("row", "near", F.explode("templates").alias("template")) \
+        .groupBy("row", "template").agg(F.min("near").alias("near"))
 
 
 def drop_boilerplate(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:

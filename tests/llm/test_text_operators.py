@@ -156,6 +156,15 @@ def unique_lines(seed):
     return lambda n: [" ".join("".join(rng.choices("abcdef", k=4)) for _ in range(8)) for _ in range(n)]
 
 
+def test_boilerplate_blocks_go_as_a_whole_and_near_copies_stay(spark):
+    line = unique_lines(4)
+    header, notice, footer, copied = line(3), line(4), line(4), line(20)
+    own = [(line(2), line(2)) for _ in range(30)]
+    near = ["\n".join([*copied[:i % 20], *line(1), *copied[i % 20 + 1:]]) for i in range(400)]
+    got = without_boilerplate(spark, ["\n".join([*header, *a, *notice, *b, *footer]) for a, b in own] + near)
+    assert got == ["\n".join([*a, *b]) for a, b in own] + near
+
+
 def test_boilerplate_goes_from_copies_too(spark):
     line = unique_lines(5)
     shared, copied, own = line(1), line(6), [line(4) for _ in range(30)]
