@@ -10,7 +10,9 @@ consecutive words inside a window names the window's block. Equal windows
 always fall into the same block, wherever they stand, so each block is
 searched by itself, and blocks spread over the cluster. A block holds the
 hashes of its windows; reading it in the order of doc_id tells for each window
-whether an earlier document has it. Neighbouring blocks meet at factor
+whether an earlier document has it. A phrase that very many documents share can
+name a block too large for one task; the windows of such a block are grouped by
+their own hashes instead, with partial aggregates. Neighbouring blocks meet at factor
 boundaries without a gap, since every window belongs to exactly one block.
 """
 
@@ -25,10 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm.words import Words, chunks, mix
-from loanbook.session import ship_package
+from loanbook.session import checkpoint_dir, ship_package
 
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 16
+#: Windows of a block that one task reads; larger blocks are spread over all tasks.
+BLOCK_WINDOWS = 100_000
 _BASE, _INVERSE = np.uint64(0xD6E8FEB86659FD93), np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
 
 
@@ -123,24 +127,54 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "first", "last"])
 
 
-def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
+def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(window, doc_id, place): a row for each window."""
+    for batch in batches:
+        column = batch.column(3)
+        limits = np.frombuffer(column.buffers()[1], np.int32, len(column) + 1, column.offset * 4) // 8 if len(column) else np.zeros(1, np.int32)
+        for first in range(0, len(column), 1000):
+            bounds = limits[first:first + 1001]
+            sizes = np.diff(bounds)
+            row = np.repeat(np.arange(first, first + len(sizes)), sizes)
+            place = batch.column(2).to_numpy()[row] + np.arange(bounds[0], bounds[-1]) - limits[row]
+            whole = np.frombuffer(column.buffers()[2], np.int64)[bounds[0]:bounds[-1]]
+            yield pa.RecordBatch.from_arrays([pa.array(whole), batch.column(1).take(pa.array(row)), pa.array(place.astype(np.int32))],
+                                             names=["window", "doc_id", "place"])
+
+
+def _repeated_in_large(blocks: DataFrame) -> DataFrame:
+    """As ``_repeated``, a row for each window, for blocks of any size and in any order."""
+    windows = blocks.mapInArrow(_single_windows, "window long, doc_id long, place int")
+    # Checkpointed so that Spark can split the join where one window is very frequent.
+    earliest = windows.groupBy("window").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")) \
+        .where("earliest < latest").select("window", "earliest").checkpoint()
+    return windows.join(earliest, "window").where("doc_id > earliest").select("doc_id", F.col("place").alias("first"), F.col("place").alias("last"))
+
+
+def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS, block_windows: int = BLOCK_WINDOWS) -> DataFrame:
     """(doc_id, first, last): word positions where windows start that a document with a smaller doc_id has too.
 
     Words are runs of characters other than white space, compared as they
     are. Rows without doc_id or text have no windows.
     """
+    checkpoint_dir(docs.sparkSession)
     ship_package(docs.sparkSession)
     blocks = _blocks(docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text"), window, anchor)
-    return blocks.repartition("block").sortWithinPartitions("block", "doc_id").mapInArrow(_repeated, "doc_id long, first int, last int")
+    large = blocks.groupBy("block").agg(F.sum(F.octet_length("windows") / 8).alias("n")).where(F.col("n") > block_windows).select("block").checkpoint()
+    found_in = lambda part: part.repartition("block").sortWithinPartitions("block", "doc_id").mapInArrow(_repeated, "doc_id long, first int, last int")
+    if large.isEmpty():
+        return found_in(blocks)
+    large = F.broadcast(large)  # at most one id for every ``block_windows`` words of text
+    return found_in(blocks.join(large, "block", "left_anti")).unionByName(_repeated_in_large(blocks.join(large, "block", "left_semi")))
 
 
-def remove_repeated(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
+def remove_repeated(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS, block_windows: int = BLOCK_WINDOWS) -> DataFrame:
     """(doc_id, n_words, n_removed, kept): each text without the passages that an earlier document has.
 
     ``kept`` are the other words, joined by single spaces. A null text has no
     words. Rows that share a doc_id count as one document for each other.
     """
-    spans = repeated_windows(docs, window, anchor).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))
+    spans = repeated_windows(docs, window, anchor, block_windows).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -210,9 +210,31 @@ def test_repeated_passages_match_brute_force(docs, empty):
         want[i] = (len(w), sum(cover), b" ".join(x for x, c in zip(w, cover) if not c).decode())
     assert sum(gone for _, gone, _ in want.values()) > 1000
     assert {r.doc_id: tuple(r)[1:] for r in substring_dedup.remove_repeated(docs).collect()} == want
+    assert {r.doc_id: tuple(r)[1:] for r in substring_dedup.remove_repeated(docs, block_windows=20).collect()} == want
     assert substring_dedup.remove_repeated(empty).count() == 0
 
 
+def test_a_phrase_in_many_documents_is_not_read_by_one_task(spark, monkeypatch):
+    """The windows around a shared phrase reach ``_repeated`` only in blocks of bounded size."""
+    rng = random.Random(8)
+    text = lambda n: " ".join("".join(rng.choices("abcdef", k=6)) for _ in range(n))
+    phrase = text(45)
+    rows = spark.createDataFrame([(i, f"{text(20)} {phrase} {text(20)}") for i in range(400)], "doc_id long, text string")
+    most = spark.sparkContext.accumulator(0)
+    whole = substring_dedup._repeated
+
+    def counted(batches):
+        def seen():
+            for batch in batches:
+                blocks = batch.column(0).to_pylist()
+                most.add(sum(blocks.count(b) > 100 for b in set(blocks)))
+                yield batch
+        return whole(seen())
+
+    monkeypatch.setattr(substring_dedup, "_repeated", counted)
+    assert substring_dedup.remove_repeated(rows, block_windows=1000).where("n_removed > 0").count() == 0 and most.value == 0
+
+
 def test_benchmark_phrases_and_proximity(spark, docs, empty):
     texts = {d[0]: d[1] for d in corpus()}
     items = spark.createDataFrame([("b", " ".join(texts[7].split()[:12]).translate(UPPER)), ("a", "One"), ("c", None), ("d", "nowhere at all")], "item_id string, text string")
