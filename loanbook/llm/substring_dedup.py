@@ -1,19 +1,19 @@
 """Removal of passages that an earlier document already has.
 
-Documents are parsed against the rest of the corpus as in relative
-Lempel-Ziv: a document becomes a sequence of factors, the longest runs whose
-words also stand in a document with a smaller id, and factors of at least
-``window`` words are cut out.
+Every run of ``window`` words is a window, known by a 64-bit hash. Words in a
+window that also stands in a document with a smaller id are cut out. Texts
+themselves are not compared, and neighbouring windows may repeat different
+documents.
 
-The reference is indexed in blocks. The smallest hash of ``ANCHOR_WORDS``
+Windows are dealt in blocks. The smallest hash of ``ANCHOR_WORDS``
 consecutive words inside a window names the window's block. Equal windows
 always fall into the same block, wherever they stand, so each block is
 searched by itself, and blocks spread over the cluster. A block holds the
 hashes of its windows; reading it in the order of doc_id tells for each window
 whether an earlier document has it. A phrase that very many documents share can
 name a block too large for one task; the windows of such a block are grouped by
-their own hashes instead, with partial aggregates. Neighbouring blocks meet at factor
-boundaries without a gap, since every window belongs to exactly one block.
+their own hashes instead, with partial aggregates. Every window belongs to exactly one
+block, so none is missed where two blocks meet.
 """
 
 from __future__ import annotations
