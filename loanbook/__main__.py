@@ -35,10 +35,13 @@ def jobs() -> dict:
     return dict(sorted(out.items()))
 
 
-def load(spark, root: str, target: str) -> int:
-    """Load the tables in ``root`` into ``target``; print what was written, or every broken rule."""
+def load(spark, root: str, target: str, delivery: str | None = None) -> int:
+    """Add the tables in ``root`` to ``target``; print what was written, or why nothing was."""
     try:
-        portfolio.load_portfolio(read_portfolio(spark, root), target)[0].show(truncate=False)
+        portfolio.load_portfolio(read_portfolio(spark, root), target, delivery)[0].show(truncate=False)
+    except portfolio.KeysInTargetError as err:
+        print(err, file=sys.stderr)
+        return 1
     except portfolio.PortfolioValidationError as err:
         print(err, file=sys.stderr)
         for v in err.violations:
@@ -55,6 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("root")
     run.add_argument("output")
+    run.add_argument("--delivery", help="name of what portfolio_load loads; by default taken from its content")
     show = sub.add_parser("show")
     show.add_argument("job")
     show.add_argument("root")
@@ -69,7 +73,7 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     spark = build_session(f"loanbook-{args.job}")
     if args.cmd == "run" and args.job == "portfolio_load":
-        return load(spark, args.root, args.output)
+        return load(spark, args.root, args.output, args.delivery)
     result = registry[args.job](spark, args.root)
     if args.cmd == "run":
         result.write.mode("errorifexists").parquet(args.output)

@@ -5,10 +5,15 @@ validation gate is its only action. ``load_portfolio`` checks every table
 constraint on the cleaned rows before the first write and then writes the
 tables parents first. ``load_with_quarantine`` is the at-scale variant: it
 sets offending rows aside instead of failing.
+
+Both load a delivery into a target that may hold earlier ones. Its five tables
+appear together (see ``loanbook.sources.manifest``). A delivery has a name;
+sending it again under that name changes nothing.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +21,10 @@ from pyspark.sql import functions as F
 
 from loanbook.operators import cleaning, features, quality
 from loanbook.operators import reports as rep
-from loanbook.schema import LOAD_ORDER, SCHEMAS
+from loanbook.schema import KEYS, LOAD_ORDER, SCHEMAS
 from loanbook.session import checkpoint_dir, run_dir
-from loanbook.sources import read_portfolio, write_once
-from loanbook.sources.writers import committed
+from loanbook.sources import Target, read_portfolio, write_new, write_once
+from loanbook.sources.manifest import Delivery, Part
 
 LOADED_TABLES = list(LOAD_ORDER)
 LOAD_COLUMNS = "tbl string, rows_written long, bad_rows long"
@@ -37,6 +42,14 @@ class PortfolioValidationError(ValueError):
         self.bad_rows = bad_rows or {}
 
 
+class KeysInTargetError(ValueError):
+    """A delivery has keys that the target holds already; ``tables`` names where."""
+
+    def __init__(self, tables: list[str]):
+        super().__init__(f"nothing loaded: keys already in the target in {', '.join(tables)}")
+        self.tables = tables
+
+
 @dataclass
 class TransformResult:
     tables: dict[str, DataFrame]
@@ -68,16 +81,18 @@ def _clean_and_enrich(tables: dict[str, DataFrame]) -> TransformResult:
     return TransformResult(clean, enriched_applicants, features.enrich_loans(clean["loans"], enriched_applicants))
 
 
-def constraint_report(tables: dict[str, DataFrame]) -> tuple[list[dict], dict[str, int]]:
+def constraint_report(tables: dict[str, DataFrame], target: Target | None = None) -> tuple[list[dict], dict[str, int]]:
     """Every broken rule as (tbl, rule, violations), and the bad rows of each table.
 
     All rules of a table are evaluated in one pass. Exact repeats count each
-    for itself; a row that breaks several rules is one bad row.
+    for itself; a row that breaks several rules is one bad row. A reference may
+    resolve to a row that ``target`` holds.
     """
     violations, bad = [], {}
+    parents = {n: _with_target(tables[n], n, target) for n in LOADED_TABLES}
     for name in LOADED_TABLES:
         rules = quality.row_rules(name) | {rule: cond for (t, rule), cond in quality.validation_rules().items() if t == name}
-        flagged = quality.flag_rows({n: tables[n] for n in LOADED_TABLES}, name, repeats=True, rules=rules)
+        flagged = quality.flag_rows({n: tables[n] for n in LOADED_TABLES}, name, parents, repeats=True, rules=rules)
         # One row for each combination of broken rules that occurs.
         found = flagged.filter(F.size("_rules") > 0).groupBy("_rules").count().collect()
         bad[name] = sum(r["count"] for r in found)
@@ -86,59 +101,127 @@ def constraint_report(tables: dict[str, DataFrame]) -> tuple[list[dict], dict[st
     return violations, bad
 
 
-def load_portfolio(tables: dict[str, DataFrame], target: str) -> tuple[DataFrame, TransformResult]:
-    """Clean, enrich, validate and write the five tables under ``target``.
+def _with_target(df: DataFrame, table: str, target: Target | None) -> DataFrame:
+    """Keys of ``df`` and of the rows that the target holds."""
+    keys = df.select(KEYS[table])
+    return keys.unionByName(target.read(table).select(KEYS[table])) if target and target.rows(table) else keys
 
-    All rules are checked on the cleaned rows before the first write. If any is
-    broken, nothing is written and ``PortfolioValidationError`` reports them
-    all. Tables are written parents first and published whole, so a rerun after
-    a stop skips the tables already written. Returns (tbl, rows_written,
-    bad_rows) and the transform result (enriched frames are not written).
+
+def content_name(tables: dict[str, DataFrame]) -> str:
+    """A name for a delivery that the same rows always give, in whatever order and files."""
+    sums = []
+    for name in LOADED_TABLES:
+        row = F.xxhash64(*SCHEMAS[name].names).cast("decimal(38,0)")
+        sums.append(tuple(tables[name].agg(F.count(F.lit(1)), F.sum(row)).first()))
+    return hashlib.sha256(repr(sums).encode()).hexdigest()[:20]
+
+
+def append_delivery(tables: dict[str, DataFrame], target: Target, name: str) -> Delivery:
+    """Write the five tables, parents first, and publish them together as one delivery.
+
+    Raises ``KeysInTargetError`` before any write if a table has a key that the
+    target holds already.
+    """
+    spark = target.spark
+    known = [t for t in LOADED_TABLES if target.rows(t)
+             and not tables[t].select(KEYS[t]).join(target.read(t).select(KEYS[t]), KEYS[t], "left_semi").isEmpty()]
+    if known:
+        raise KeysInTargetError(known)
+    folder, parts = target.new_folder(), {}
+    for t in LOADED_TABLES:
+        tables[t].write.parquet(f"{target.path}/{folder}/{t}")
+        parts[t] = Part(f"{folder}/{t}", spark.read.parquet(f"{target.path}/{folder}/{t}").count())
+    delivery = Delivery(name, parts)
+    target.publish(delivery)
+    return delivery
+
+
+def deliver(tables: dict[str, DataFrame], target: str, name: str) -> DataFrame:
+    """Add rows that satisfy all rules to ``target`` as one delivery and report on it.
+
+    One row per table: (tbl, outcome, rows_delivered, rows_written,
+    rows_in_target). ``outcome`` is 'loaded'; 'repeated' if the target has a
+    delivery of that name; or 'refused' if any table has a key that is in the
+    target. Nothing is written then.
     """
-    result = _clean_and_enrich(tables)
-    violations, bad = constraint_report(result.tables)
-    if violations:
-        raise PortfolioValidationError(f"{len(violations)} rules broken, nothing loaded", violations, bad)
     spark = next(iter(tables.values())).sparkSession
-    rows = [(name, write_once(result.tables[name], f"{target}/{name}"), 0) for name in LOADED_TABLES]
-    return spark.createDataFrame(rows, LOAD_COLUMNS), result
+    now, outcome = Target(spark, target), "repeated"
+    if not now.delivery(name):
+        try:
+            append_delivery(tables, now, name)
+            now, outcome = Target(spark, target), "loaded"
+        except KeysInTargetError:
+            outcome = "refused"
+    rows = []
+    for t in LOADED_TABLES:
+        written = now.delivery(name).parts[t].rows if outcome == "loaded" else 0
+        rows.append((t, outcome, written if outcome == "loaded" else tables[t].count(), written, now.rows(t)))
+    return spark.createDataFrame(rows, "tbl string, outcome string, rows_delivered long, rows_written long, rows_in_target long")
 
 
-def load_with_quarantine(tables: dict[str, DataFrame], target: str, quarantine: str) -> DataFrame:
-    """Load the clean rows and set the rest aside, parents first.
+def load_portfolio(tables: dict[str, DataFrame], target: str, delivery: str | None = None) -> tuple[DataFrame, TransformResult]:
+    """Clean, enrich, validate and add the five tables to ``target``.
 
-    Rows are cleaned and exact repeats dropped. A row is quarantined when it
-    breaks a row rule, shares its key with a different row, or refers to a
-    parent row that was not loaded. Child checks read the parents back from
-    the target, so a rerun after a stop resumes at the first unwritten table.
-    Returns (tbl, rows_written, rows_quarantined).
+    All rules are checked on the cleaned rows before the first write. If any is
+    broken, nothing is written and ``PortfolioValidationError`` reports them
+    all; ``KeysInTargetError`` does if rows of other deliveries have the same
+    keys. ``delivery`` names what is loaded, by default after its content: a
+    delivery that is in the target already is not written again. Returns (tbl,
+    rows_written, bad_rows) and the transform result (enriched frames are not
+    written).
+    """
+    spark = next(iter(tables.values())).sparkSession
+    result = _clean_and_enrich(tables)
+    now, name = Target(spark, target), delivery or content_name(tables)
+    done = now.delivery(name)
+    if not done:
+        violations, bad = constraint_report(result.tables, now)
+        if violations:
+            raise PortfolioValidationError(f"{len(violations)} rules broken, nothing loaded", violations, bad)
+        done = append_delivery(result.tables, now, name)
+    return spark.createDataFrame([(t, done.parts[t].rows, 0) for t in LOADED_TABLES], LOAD_COLUMNS), result
+
+
+def load_with_quarantine(tables: dict[str, DataFrame], target: str, delivery: str | None = None) -> DataFrame:
+    """Add the clean rows to ``target`` and set the rest aside, parents first.
+
+    Rows are cleaned and exact repeats dropped. A row is set aside when it
+    breaks a row rule, shares its key with a different row or with one in the
+    target, or refers to a parent row that was not loaded. ``Target.read_aside``
+    returns such rows with the first rule they break. Each table is written
+    once, split by whether its rows were loaded. A delivery that is in the
+    target already is not written again. Returns (tbl, rows_written,
+    rows_quarantined).
     """
     spark = next(iter(tables.values())).sparkSession
     checkpoint_dir(spark)
-    clean = cleaning.clean_portfolio({n: tables[n] for n in LOADED_TABLES})
-    loaded: dict[str, DataFrame] = {}
-    rows = []
-    for name in LOADED_TABLES:
-        ok_path, bad_path = f"{target}/{name}", f"{quarantine}/{name}"
-        if committed(spark, ok_path) and committed(spark, bad_path):
-            written = spark.read.parquet(ok_path).count()
-            held = spark.read.parquet(bad_path).count()
-        else:
-            flagged = quality.flag_rows(clean, name, parents_ok=loaded).checkpoint()
-            good = flagged.filter(F.size("_rules") == 0).select(*SCHEMAS[name].names)
-            bad = flagged.filter(F.size("_rules") > 0).select(
-                F.lit(name).alias("tbl"), F.col("_rules")[0].alias("rule"), *SCHEMAS[name].names
-            )
-            written = write_once(good, ok_path)
-            held = write_once(bad, bad_path)
-        loaded[name] = spark.read.schema(SCHEMAS[name]).parquet(ok_path)
-        rows.append((name, written, held))
+    now, name = Target(spark, target), delivery or content_name(tables)
+    done = now.delivery(name)
+    if not done:
+        clean = cleaning.clean_portfolio({n: tables[n] for n in LOADED_TABLES})
+        folder, parts, loaded = now.new_folder(), {}, {}
+        for t in LOADED_TABLES:
+            flagged = quality.flag_rows(clean, t, parents_ok=loaded)
+            if now.rows(t):
+                known = now.read(t).select(F.col(KEYS[t]).alias("_known"))
+                flagged = flagged.join(known, F.col(KEYS[t]) == F.col("_known"), "left").withColumn(
+                    "_rules", F.when(F.col("_known").isNotNull(), F.array_append("_rules", F.lit("key_in_target"))).otherwise(F.col("_rules")))
+            path = f"{folder}/{t}"
+            flagged.select(*SCHEMAS[t].names, F.get("_rules", F.lit(0)).alias("rule"), (F.size("_rules") == 0).alias("loaded")) \
+                .write.partitionBy("loaded").parquet(f"{now.path}/{path}")
+            written = {r["loaded"]: r["count"] for r in spark.read.schema("loaded boolean").parquet(f"{now.path}/{path}").groupBy("loaded").count().collect()}
+            parts[t] = Part(f"{path}/loaded=true", written.get(True, 0), f"{path}/loaded=false", written.get(False, 0))
+            own = spark.read.schema(SCHEMAS[t]).parquet(f"{now.path}/{parts[t].path}") if parts[t].rows else clean[t].limit(0)
+            loaded[t] = _with_target(own, t, now)
+        done = Delivery(name, parts)
+        now.publish(done)
+    rows = [(t, done.parts[t].rows, done.parts[t].aside) for t in LOADED_TABLES]
     return spark.createDataFrame(rows, "tbl string, rows_written long, rows_quarantined long")
 
 
 def write_quarantine_listing(tables: dict[str, DataFrame], path: str) -> DataFrame:
     """Write the offending raw rows with their columns, table and rule; return what was written."""
-    write_once(quality.rows_breaking_rules(tables), path, partition_by=["tbl"])
+    write_new({"": quality.rows_breaking_rules(tables)}, path, partition_by=["tbl"])
     return next(iter(tables.values())).sparkSession.read.parquet(path)
 
 
@@ -153,9 +236,9 @@ SUITE = {
 
 
 def run_report_suite(tables: dict[str, DataFrame], target: str) -> DataFrame:
-    """Write each of the six portfolio reports to ``target/<report>``; (report, rows)."""
+    """Write the six portfolio reports to ``target/<report>``, a new folder; (report, rows)."""
     spark = next(iter(tables.values())).sparkSession
-    rows = [(name, write_once(build(tables), f"{target}/{name}")) for name, build in SUITE.items()]
+    rows = list(write_new({name: build(tables) for name, build in SUITE.items()}, target).items())
     return spark.createDataFrame(rows, "report string, rows_written long")
 
 
@@ -228,8 +311,7 @@ def portfolio_load(spark: SparkSession, root: str, target: str | None = None) ->
 
 
 def portfolio_load_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    base = run_dir(spark, "portfolio_load_quarantine")
-    return load_with_quarantine(_tables(spark, root), f"{base}/tables", f"{base}/quarantine")
+    return load_with_quarantine(_tables(spark, root), run_dir(spark, "portfolio_load_quarantine"))
 
 
 def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -256,7 +338,9 @@ def distinct_repayments(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [
+    "KeysInTargetError",
     "PortfolioValidationError",
+    "append_delivery",
     "load_portfolio",
     "load_with_quarantine",
     "transform_portfolio",

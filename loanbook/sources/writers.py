@@ -35,9 +35,42 @@ class PartialOutputError(RuntimeError):
     """A target exists that no finished write published."""
 
 
-def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+class TargetExistsError(RuntimeError):
+    """Something is already at a path that was to be written anew."""
+
+
+def _publish(spark: SparkSession, attempt: str, path: str) -> None:
+    fs, target = _fs_path(spark, path)
+    _, source = _fs_path(spark, attempt)
+    if not fs.rename(source, target):
+        raise PartialOutputError(f"{attempt} could not be moved to {path}")
+
+
+def _attempt(path: str) -> str:
+    return f"{path.rpartition('/')[0]}/_attempt-{uuid.uuid4().hex}"  # readers skip names with an underscore
+
+
+def write_new(frames: dict[str, DataFrame], path: str, partition_by: list[str] | None = None) -> dict[str, int]:
+    """Write every frame to ``path/<name>`` and publish them together; refuse a ``path`` that exists.
+
+    Returns the rows written under each name. The name "" stands for ``path`` itself.
+    """
+    spark, path = next(iter(frames.values())).sparkSession, path.rstrip("/")
+    if path_exists(spark, path):
+        raise TargetExistsError(f"{path} exists; name a new folder for this run")
+    attempt = _attempt(path)
+    for name, df in frames.items():
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(f"{attempt}/{name}".rstrip("/"))
+    _publish(spark, attempt, path)
+    return {name: spark.read.parquet(f"{path}/{name}".rstrip("/")).count() for name in frames}
+
+
+def write_once(df: DataFrame, path: str) -> int:
     """Write ``df`` as Parquet at ``path`` unless a finished write is there.
 
+    For paths that stand for their content, such as a batch or version number.
+    Where a second, different write may come, use ``write_new`` or a ``Target``.
     Nothing at ``path`` is ever deleted or added to: if a folder without a
     commit marker is there, the write refuses. Returns the rows at ``path``, read
     back from the committed files (Parquet answers from its footers).
@@ -47,12 +80,9 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
         fs, target = _fs_path(spark, path)
         if fs.exists(target):
             raise PartialOutputError(f"{path} exists without a finished write; move it away first")
-        attempt = f"{path.rpartition('/')[0]}/_attempt-{uuid.uuid4().hex}"  # readers skip names with an underscore
-        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-        writer.parquet(attempt)
-        _, source = _fs_path(spark, attempt)
-        if not fs.rename(source, target):
-            raise PartialOutputError(f"{attempt} could not be moved to {path}")
+        attempt = _attempt(path)
+        df.write.parquet(attempt)
+        _publish(spark, attempt, path)
     return spark.read.parquet(path).count()
 
 

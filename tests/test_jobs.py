@@ -17,7 +17,8 @@ from loanbook.operators import cleaning, quality
 from loanbook.operators.rows import distinct_rows
 from loanbook.plans import append, portfolio, scoring
 from loanbook.schema import LOAD_ORDER, SCHEMAS
-from loanbook.sources import read_portfolio, read_table
+from loanbook.sources import Target, read_loaded, read_portfolio, read_table
+from loanbook.sources.manifest import ConcurrentLoadError
 from portfolio_fixture import frame, golden
 
 
@@ -38,7 +39,51 @@ def test_clean_load_writes_parents_first_once(spark, scratch_dir):
     assert result.enriched_loans.count() == 5
     again, _ = portfolio.load_portfolio(t, target)
     assert [tuple(r) for r in again.collect()] == got
-    assert spark.read.parquet(f"{target}/loans").count() == 5
+    assert read_loaded(spark, target, "loans").count() == 5
+
+
+def test_deliveries_add_up_and_clashing_keys_are_refused(spark, scratch_dir):
+    first, target = golden(spark), f"{scratch_dir}/tables"
+    portfolio.load_portfolio(first, target)
+    officer = first["loan_officer"].limit(1)
+    second = {n: df.limit(0) for n, df in first.items()} | {
+        "loan_officer": officer.withColumn("officer_id", F.lit(99).cast("long")),
+        "applicants": first["applicants"].limit(1).withColumn("applicant_id", F.lit(99).cast("long")),
+        # Refers to an officer of the first delivery and an applicant of this one.
+        "loans": first["loans"].limit(1).withColumns({"loan_id": F.lit(99).cast("long"), "applicant_id": F.lit(99).cast("long")}),
+    }
+    for _ in range(2):  # sending it again changes nothing
+        written = {r.tbl: r.rows_written for r in portfolio.load_portfolio(second, target)[0].collect()}
+        assert written == {"loan_officer": 1, "applicants": 1, "credit_bureau": 0, "loans": 1, "repayments": 0}
+        assert [read_loaded(spark, target, n).count() for n in LOAD_ORDER] == [4, 4, 3, 6, 7]
+    with pytest.raises(portfolio.KeysInTargetError) as err:
+        portfolio.load_portfolio(second | {"loan_officer": officer}, target)
+    assert err.value.tables == ["loan_officer", "applicants", "loans"]
+    assert [read_loaded(spark, target, n).count() for n in LOAD_ORDER] == [4, 4, 3, 6, 7]
+
+
+def test_stopped_delivery_leaves_the_target_and_a_rerun_completes_it(spark, scratch_dir, monkeypatch):
+    target = f"{scratch_dir}/tables"
+
+    def stopped(self, delivery):
+        os.makedirs(f"{target}/manifest")
+        open(f"{target}/manifest/{self.next:08d}.json", "w").close()
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Target, "publish", stopped)
+        portfolio.load_portfolio(golden(spark), target)
+    assert [read_loaded(spark, target, n).count() for n in LOAD_ORDER] == [0] * 5
+    portfolio.load_portfolio(golden(spark), target)
+    assert [read_loaded(spark, target, n).count() for n in LOAD_ORDER] == [3, 3, 3, 5, 7]
+
+
+def test_of_two_loads_at_once_one_fails(spark, scratch_dir):
+    one, other = Target(spark, scratch_dir), Target(spark, scratch_dir)
+    portfolio.append_delivery(golden(spark), one, "one")
+    with pytest.raises(ConcurrentLoadError):
+        portfolio.append_delivery(golden(spark), other, "other")
+    assert read_loaded(spark, scratch_dir, "loans").count() == 5
 
 
 def test_failed_load_reports_every_broken_rule_and_bad_row(spark, scratch_dir):
@@ -99,19 +144,27 @@ def test_streams_do_not_depend_on_how_files_are_cut(spark, sf_small, scratch_dir
 
 def test_quarantine_load_accounts_for_every_row(spark, sf_small, scratch_dir):
     t = read_portfolio(spark, sf_small)
-    out = {r.tbl: r for r in portfolio.load_with_quarantine(t, f"{scratch_dir}/ok", f"{scratch_dir}/bad").collect()}
+    target = f"{scratch_dir}/tables"
+    out = {r.tbl: r for r in portfolio.load_with_quarantine(t, target).collect()}
     clean = cleaning.clean_portfolio({n: t[n] for n in LOAD_ORDER})
     for name in LOAD_ORDER:
         assert out[name].rows_written + out[name].rows_quarantined == clean[name].distinct().count()
-    loaded = {n: spark.read.schema(SCHEMAS[n]).parquet(f"{scratch_dir}/ok/{n}") for n in LOAD_ORDER}
+    loaded = {n: read_loaded(spark, target, n) for n in LOAD_ORDER}
     for report in (quality.check_not_null(loaded), quality.check_domains(loaded), quality.check_ranges(loaded),
                    quality.check_type_bounds(loaded), quality.check_foreign_keys(loaded)):
         assert report.filter("violations > 0").count() == 0
     assert quality.check_primary_keys(loaded).count() == 0
-    bad = spark.read.parquet(f"{scratch_dir}/bad/loans")
-    assert bad.filter(F.col("rule").isNull()).count() == 0
-    rerun = {r.tbl: r for r in portfolio.load_with_quarantine(t, f"{scratch_dir}/ok", f"{scratch_dir}/bad").collect()}
+    bad = Target(spark, target).read_aside("loans")
+    assert bad.count() == out["loans"].rows_quarantined and bad.filter(F.col("rule").isNull()).count() == 0
+    rerun = {r.tbl: r for r in portfolio.load_with_quarantine(t, target).collect()}
     assert rerun == out
+    more = {n: df.limit(0) for n, df in golden(spark).items()} | {"loan_officer": frame(spark, "loan_officer", [
+        {"officer_id": i, "full_name": "A", "branch": "B", "region": "North", "joined_date": dt.date(2020, 1, 1)}
+        for i in (10**12, loaded["loan_officer"].first().officer_id)])}
+    again = {r.tbl: tuple(r)[1:] for r in portfolio.load_with_quarantine(more, target).collect()}
+    assert again["loan_officer"] == (1, 1)
+    assert read_loaded(spark, target, "loan_officer").count() == out["loan_officer"].rows_written + 1
+    assert "key_in_target" in {r.rule for r in Target(spark, target).read_aside("loan_officer").collect()}
 
 
 def test_quarantine_listing_names_each_rule(spark, scratch_dir):
@@ -168,6 +221,13 @@ def test_score_ingest_rerun_appends_nothing(spark, sf_small, scratch_dir):
     rejected = spark.read.parquet(f"{scratch_dir}/rejected")
     assert rejected.filter(F.col("reject_rule").isNull()).count() == 0
     assert first + rejected.count() == t["ml_scores"].distinct().count()
+    # Another feed: one made-up row that is accepted and one that is not.
+    ok = spark.read.parquet(f"{scratch_dir}/scores").limit(1)
+    feed = ok.withColumn("score_id", F.lit(10**12)).unionByName(ok.withColumns({"score_id": F.lit(10**12 + 1), "risk_tier": F.lit("None")}))
+    for _ in range(2):
+        scoring.ingest_scores(feed, *args[1:])
+        assert spark.read.parquet(f"{scratch_dir}/scores").count() == first + 1
+        assert spark.read.parquet(f"{scratch_dir}/rejected").count() == t["ml_scores"].distinct().count() - first + 1
 
 
 def test_streams_restart_without_repeats(spark, sf_small, scratch_dir):
