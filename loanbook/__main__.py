@@ -15,6 +15,7 @@ from loanbook import streaming
 from loanbook.plans import analytics, checks, portfolio, scoring
 from loanbook.session import build_session
 from loanbook.sources import read_portfolio
+from loanbook.streaming import payments
 
 _MODULES = (analytics, checks, portfolio, scoring)
 
@@ -32,6 +33,7 @@ def jobs() -> dict:
     for name in dir(streaming):
         if name.endswith("_job"):
             out[name.removesuffix("_job")] = getattr(streaming, name)
+    out |= {"stream_payment_matching": payments.payment_matching, "stream_silent_loans": payments.silent_loans}
     return dict(sorted(out.items()))
 
 

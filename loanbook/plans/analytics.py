@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.operators import approx, history, reports, rules, sampling, servicing
+from loanbook.operators import approx, history, people, periods, reports, returns, risk, rules, sampling, servicing
 from loanbook.operators.rows import bureau_as_of, distinct_rows
 from loanbook.plans.portfolio import LOADED_TABLES, transform_portfolio
+from loanbook.session import run_dir
 from loanbook.sources import read_portfolio, read_table
 
 
@@ -187,6 +188,37 @@ def projected_defaults(spark: SparkSession, root: str) -> DataFrame:
     return servicing.projected_defaults(_t(spark, root, "loans"), _t(spark, root, "repayments"))
 
 
+def realised_yield(spark: SparkSession, root: str) -> DataFrame:
+    return returns.realised_yield(_t(spark, root, "loans"), _t(spark, root, "repayments"))
+
+
+# Risk of the whole book.
+
+def time_to_default(spark: SparkSession, root: str) -> DataFrame:
+    return risk.time_to_default(_t(spark, root, "loans"), _t(spark, root, "repayments"))
+
+
+def portfolio_loss_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return risk.portfolio_loss_distribution(_t(spark, root, "loans"), _t(spark, root, "applicants"), _t(spark, root, "credit_bureau"))
+
+
+def learned_score_bands(spark: SparkSession, root: str) -> DataFrame:
+    return risk.learned_score_bands(_t(spark, root, "loans"), _t(spark, root, "credit_bureau"))
+
+
+# People and periods.
+
+def duplicate_applicants(spark: SparkSession, root: str) -> DataFrame:
+    return people.duplicate_applicants(_t(spark, root, "registrations"))
+
+
+def borrowers_in_any_period(spark: SparkSession, root: str) -> DataFrame:
+    """Summaries of all months, stored in a fresh folder, and every period answered from them."""
+    stored = run_dir(spark, "month_summaries")
+    periods.store_summaries(_t(spark, root, "loans"), stored)
+    return periods.any_period(spark, stored)
+
+
 # Distributions and sampling.
 
 def approx_income_quantiles(spark: SparkSession, root: str) -> DataFrame:

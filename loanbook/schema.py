@@ -85,6 +85,23 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Feeds that are read as they come and belong to no loaded table.
+FEEDS: dict[str, T.StructType] = {
+    "payment_feed": _struct(
+        ("repayment_id", LONG),
+        ("paid_date", DATE),
+        ("amount_paid", T.DecimalType(12, 2)),
+        ("received_at", T.TimestampNTZType()),
+    ),
+    "registrations": _struct(
+        ("registration_id", LONG),
+        ("full_name", STR),
+        ("birth_date", DATE),
+        ("phone", STR),
+        ("registered_on", DATE),
+    ),
+}
+
 # Tables written by the load, parents before children.
 LOAD_ORDER = ["loan_officer", "applicants", "credit_bureau", "loans", "repayments"]
 

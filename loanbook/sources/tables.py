@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanbook.schema import KEYS, SCHEMAS
+from loanbook.schema import FEEDS, KEYS, SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -22,8 +22,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one portfolio table under ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Scan one portfolio table or feed under ``root`` with its declared schema."""
+    return spark.read.schema((SCHEMAS | FEEDS)[name]).parquet(table_path(root, name))
 
 
 def read_portfolio(spark: SparkSession, root: str, names: Iterable[str] | None = None) -> dict[str, DataFrame]:

@@ -1,8 +1,6 @@
--- Collected amount per paid date for the days the stream has closed: a day closes once the
--- 30-day watermark (latest paid date seen minus 30 days) passes the day's end.
-WITH r AS (SELECT DISTINCT * FROM repayments WHERE paid_date IS NOT NULL),
-w AS (SELECT max(paid_date) - INTERVAL 30 DAY AS watermark FROM r)
-SELECT paid_date, count(*) AS payments, CAST(sum(amount_paid) AS DECIMAL(22, 2)) AS collected
-FROM r, w
-WHERE paid_date + INTERVAL 1 DAY <= watermark
+-- Collected amount per paid date. A day is closed once payments of more than 30 days later have come in.
+WITH r AS (SELECT DISTINCT * FROM repayments WHERE paid_date IS NOT NULL)
+SELECT paid_date, count(*) AS payments, CAST(sum(amount_paid) AS DECIMAL(22, 2)) AS collected,
+       paid_date < (SELECT max(paid_date) FROM r) - INTERVAL 30 DAY AS closed
+FROM r
 GROUP BY paid_date

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanbook.functions import first_of_month, pct, status_key
 from loanbook.operators.cleaning import clean_loans
 from loanbook.operators.scores import DEFAULT_INGEST_TIME, SCORE_COLUMNS, score_rules
-from loanbook.schema import SCHEMAS
+from loanbook.schema import FEEDS, SCHEMAS
 from loanbook.session import run_dir
 from loanbook.sources import path_exists, table_path, write_once
 
@@ -36,7 +36,7 @@ FILES_PER_TRIGGER = 1000
 def stream_table(spark: SparkSession, path: str, table: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Stream Parquet files of ``table`` from ``path`` (a folder or a glob), oldest first."""
     return (
-        spark.readStream.schema(SCHEMAS[table])
+        spark.readStream.schema((SCHEMAS | FEEDS)[table])
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(path)
     )

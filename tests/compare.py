@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["loan_officer", "applicants", "credit_bureau", "loans", "repayments", "ml_scores"]
+TABLES = ["loan_officer", "applicants", "credit_bureau", "loans", "repayments", "ml_scores", "payment_feed", "registrations"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

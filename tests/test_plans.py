@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from loanbook.operators import servicing
 from loanbook.plans import analytics, checks, portfolio, scoring
+from loanbook.sources import read_table
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas|PythonUDF")
 
@@ -39,7 +41,7 @@ def test_sequence_cut_happens_before_the_shuffle(spark, sf_small):
 
 def test_top_k_is_a_take_ordered(spark, sf_small):
     for df in (analytics.high_risk_applicants(spark, sf_small), analytics.loan_preview(spark, sf_small),
-               analytics.collections_queue(spark, sf_small)):
+               servicing.most_missed(read_table(spark, sf_small, "loans"), read_table(spark, sf_small, "repayments"), 100)):
         assert "TakeOrderedAndProject" in plan_of(df)
 
 

@@ -8,6 +8,7 @@ from compare import diff_rows, duck
 from loanbook import streaming
 from loanbook.plans import analytics, checks, portfolio, scoring
 from loanbook.sql import reference_sql
+from loanbook.streaming import payments
 
 SQL = reference_sql()
 # Queries that gate on validation; the odd tables carry NULL default flags.
@@ -16,6 +17,8 @@ GATED = {"portfolio_transform", "affordability_by_band"}
 
 def job(name):
     """The (spark, root) job of a query: a ``<name>_job`` function if there is one."""
+    if hasattr(payments, name.removeprefix("stream_")):
+        return getattr(payments, name.removeprefix("stream_"))
     for module in (analytics, checks, portfolio, scoring, streaming):
         if hasattr(module, f"{name}_job"):
             return getattr(module, f"{name}_job")
