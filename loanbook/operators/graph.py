@@ -5,6 +5,9 @@ Components in MapReduce and Beyond", 2014) turn the graph into stars whose
 centre is the smallest node of each component. The number of edges never
 grows, the number of steps is logarithmic, and each step is a partial minimum
 per node plus a join that Spark can split where a node has very many edges.
+
+Every step shuffles the edges several times. Each shuffle leaves files for every
+task, so the number of tasks follows the number of edges.
 """
 
 from __future__ import annotations
@@ -14,6 +17,14 @@ from pyspark.sql import functions as F
 
 from loanbook.session import checkpoint_dir
 
+ROWS_PER_TASK = 100_000
+
+
+def sized(df: DataFrame) -> DataFrame:
+    """``df``, kept in the checkpoint folder, in about one partition for each ``ROWS_PER_TASK`` rows."""
+    kept = df.checkpoint()
+    return kept.coalesce(1 + kept.count() // ROWS_PER_TASK)
+
 
 def _tied_to_least(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Edges from the neighbours ``v`` of each ``u`` to the smallest of them and ``u``, and (u, that smallest)."""
@@ -36,13 +47,15 @@ def components(edges: DataFrame, first: str, second: str) -> DataFrame:
     """
     checkpoint_dir(edges.sparkSession)
     edges = edges.select(F.col(first).alias("u"), F.col(second).alias("v")).where("u != v") \
-        .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
+        .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    edges = sized(edges)
     while not _settled(edges):
         # Large star: only larger neighbours move. Small star: the smaller ones, and the node itself.
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _tied_to_least(both)[0].where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        tasks = edges.rdd.getNumPartitions()
+        large = _tied_to_least(both)[0].where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).coalesce(tasks)
         tied, least = _tied_to_least(large)
-        edges = tied.select(F.col("v").alias("u"), F.col("m").alias("v")) \
-            .unionByName(least.select("u", F.col("m").alias("v"))).where("u != v").distinct().checkpoint()
+        edges = sized(tied.select(F.col("v").alias("u"), F.col("m").alias("v")).coalesce(tasks)
+                      .unionByName(least.select("u", F.col("m").alias("v")).coalesce(tasks)).where("u != v").distinct())
     centres = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(centres)

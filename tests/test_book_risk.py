@@ -11,6 +11,7 @@ import pytest
 
 from compare import duck
 from loanbook.operators import people, periods, returns, risk
+from loanbook.operators.graph import components
 from loanbook.plans import analytics
 from loanbook.schema import FEEDS, SCHEMAS
 from loanbook.sources import read_table
@@ -107,6 +108,12 @@ def test_duplicates_with_unknown_dates_and_shared_phones(spark):
     assert got == {(9, 4, 3), (4, 4, 3), (7, 4, 3), (2, 2, 1), (3, 3, 1), (5, 5, 1)}
 
 
+def test_components_of_chains_stars_and_loops(spark):
+    edges = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 60)] + [(200, 200), (None, 3), (300, 301), (301, 300)]
+    got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()}
+    assert got == {i: 100 for i in range(100, 141)} | {i: 7 for i in range(7, 60)} | {300: 300, 301: 300}
+
+
 def test_empty_tables(spark):
     empty = {n: spark.createDataFrame([], s) for n, s in (SCHEMAS | FEEDS).items()}
     assert risk.time_to_default(empty["loans"], empty["repayments"]).count() == 0
