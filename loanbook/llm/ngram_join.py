@@ -32,8 +32,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanbook.llm.components import components
 from loanbook.llm.words import Words, chunks, mix, shingles
+from loanbook.operators.graph import components, sized
 from loanbook.session import checkpoint_dir, ship_package
 
 #: Sets up to this size are matched by single shingles instead of parts.
@@ -238,21 +238,22 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, similarity: tuple[in
     checkpoint_dir(spark)
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    nodes = _nodes(docs, shingle_words).checkpoint()
+    nodes = sized(_nodes(docs, shingle_words))
 
     keys = _node_keys(docs, shingle_words, num, den)
-    shared = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least != most").checkpoint()
+    shared = sized(keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least != most"))
     again = _node_keys(docs, shingle_words, num, den, _key_filter(shared))
     near = again.join(shared, "key").where("node != least").select("node", "least").distinct()
-    parts = components(near, "node", "least").withColumnRenamed("component", "part").checkpoint()
+    parts = sized(components(near, "node", "least").withColumnRenamed("component", "part"))
 
     # One text for each node, and as many tiles as the group needs.
     sample = nodes.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     members = sample.join(parts, "node")
     tiles = members.groupBy("part").agg(F.ceil(F.sum("n") / tile_shingles).cast("int").alias("tiles"))
-    members = members.join(tiles, "part").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int")).checkpoint()
+    members = sized(members.join(tiles, "part").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int")))
     texts = docs.join(members, "doc_id")
-    links = _links(texts.withColumn("class", F.lit(None).cast("long")), shingle_words, num, den).checkpoint()
+    links = _links(texts.withColumn("class", F.lit(None).cast("long")), shingle_words, num, den)
+    links = sized(links)
     classes = components(links, "u", "v")
 
     wide = members.where("tiles > 1")
@@ -288,7 +289,7 @@ def _across_tiles(docs: DataFrame, wide: DataFrame, links: DataFrame, classes: D
             brings = now.where("class != largest").withColumn("b", block).withColumn("t", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
             rows = meets.unionByName(brings).withColumn("tile", F.col("b") * F.col("tiles") + F.col("t"))
         found = _links(docs.join(rows.select("part", "tile", "node", "class", "doc_id"), "doc_id"), size, num, den)
-        links = links.unionByName(found).checkpoint()
+        links = sized(links.unionByName(found))
         classes = components(links, "u", "v")
     return classes
 
