@@ -1,7 +1,6 @@
 """Quality classifier by compression.
 
-Two zstandard dictionaries are filled with excerpts of good and of bad
-labelled texts. A text like the good ones gets smaller with the first than
+Two zstandard dictionaries are filled with good and with bad labelled texts. A text like the good ones gets smaller with the first than
 with the second. The difference in compressed size for each byte of text,
 calibrated by logistic regression on other labelled rows, is the score.
 
@@ -25,8 +24,6 @@ from loanbook.llm.columns import add_columns
 
 #: Labelled documents of each class: two thirds fill the dictionaries, the rest calibrate.
 SAMPLE_DOCS = 2000
-EXCERPT_CHARS = 1000
-DICTIONARY_BYTES = 512 * 1024
 LEVEL = 6
 PIECE_BYTES = 4096
 #: A text's difference counts as if this many average bytes came with it, so that short texts score near the average.
@@ -111,9 +108,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
         chosen = own if chosen is None else chosen.unionByName(own)
     chosen = chosen.withColumn("fits", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) > 0)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null")  # at most 2 * SAMPLE_DOCS ids
-    start = F.floor(F.length("text") / 3).cast("int") + 1
-    excerpts = rows.where("fits").select("doc_id", "quality", F.substring("text", start, F.lit(EXCERPT_CHARS)).alias("text")).collect()
-    content = [b"\n".join(r["text"].encode() for r in sorted(excerpts) if r["quality"] == q)[:DICTIONARY_BYTES] for q in (0, 1)]
+    known = sorted(rows.where("fits").select("doc_id", "quality", "text").collect())
+    content = [b"\n".join(r["text"].encode() for r in known if r["quality"] == q) for q in (0, 1)]
     draft = QualityModel(content[1], content[0], 0.0, 0.0, 0.0)
     sizes = _add_number(rows.where("not fits").withColumn("bytes", F.octet_length("text")), "text", "saved", draft,
                         lambda _, bad, good, size: bad - good).select("quality", "bytes", "saved").toPandas()
