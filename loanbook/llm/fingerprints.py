@@ -65,11 +65,12 @@ def fingerprint(df: DataFrame, columns: dict[str, str], bins: int = BINS, shingl
     Letters A-Z count as a-z, and any white space separates words. A text with
     fewer than ``shingle_words`` words is one shingle. A null text, or one
     without words, has the empty string as its fingerprint. Other columns
-    pass through; one that has the name of a new column is dropped. Repeated
-    rows stay.
+    pass through; one that has the name of a new column, in any case, is
+    dropped. Repeated rows stay.
     """
     ship_package(df.sparkSession)
-    kept = [f for f in df.schema.fields if f.name not in columns and f.name not in columns.values()]
+    replaced = {name.lower() for pair in columns.items() for name in pair}
+    kept = [f for f in df.schema.fields if f.name.lower() not in replaced]
     schema = StructType([*kept, *(StructField(new, StringType()) for new in columns.values())])
     names = [f.name for f in kept]
 

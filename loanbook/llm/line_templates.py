@@ -108,9 +108,9 @@ def drop_boilerplate(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Dat
     """``docs`` with boilerplate lines taken out of ``text``, and their number as ``n_dropped``.
 
     All other lines stay in place and unchanged, empty ones too. Null texts
-    stay null. All columns pass through; an ``n_dropped`` column is replaced.
+    stay null. All columns pass through; an ``n_dropped`` column, in any case, is replaced.
     """
-    names = [c for c in docs.columns if c != "n_dropped"]
+    names = [c for c in docs.columns if c.lower() != "n_dropped"]
     key = F.xxhash64("doc_id", "text")  # equal for repeated rows, whose lines are equal too
     rows = docs.select(F.struct(*names).alias("doc"), key.alias("row"), "text")
     dropped = boilerplate_lines(rows, min_documents).groupBy("row").agg(F.collect_set("line").alias("dropped"))

@@ -2,12 +2,15 @@
 
 Word counts and pairs of neighbouring words come from all training documents.
 The most frequent words are classes of their own; the others fall into groups
-by their ending. A log-bilinear model (Mnih and Hinton, 2007) with one word of
-context predicts the class of a word from the class before it. It is trained
-by noise-contrastive estimation on the pair counts, with the expectation over
-the noise taken exactly, so the cost of training does not depend on the size
-of the corpus. One matrix product then gives the normalised log-probabilities
-of all pairs of classes. Within its group, a word has its share of the counts.
+by their ending. Two log-bilinear models (Mnih and Hinton, 2007) predict the
+class of a word, one from the word before it, one from the word before that.
+They are trained by noise-contrastive estimation on the pair counts, with the
+expectation over the noise taken exactly, so the cost of training does not
+depend on the size of the corpus. One matrix product each then gives the
+normalised probabilities of all pairs of classes. Both are mixed with the
+plain frequencies of the classes; the weights are those that suit a tenth of
+the training documents best, which the models have not seen. Within its group,
+a word has its share of the counts.
 
 Only tables of fixed size reach the driver and the executors' broadcasts. The
 counts of rarer words stay distributed and are joined by word.
@@ -33,6 +36,10 @@ SENT_WORDS = 250_000
 DIMENSIONS = 32
 NOISE = 10
 STEPS = 150
+#: Words before a word that help to predict it.
+CONTEXT = 2
+#: Weights of the models and the plain frequencies that are tried, in tenths.
+MIXTURES = np.array([(a, b, 10 - a - b) for a in range(10) for b in range(10 - a)]) / 10
 
 
 @dataclass(frozen=True)
@@ -66,8 +73,11 @@ def _endings(words: Words) -> np.ndarray:
     return (mix(last.astype(np.uint64) << np.uint64(8) | before) % np.uint64(ENDINGS)).astype(np.int64)
 
 
-def _steps(words: Words, corpus: Corpus) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Classes of all tokens, the class before each, and the row of each; every text ends with a token of its own."""
+def _steps(words: Words, corpus: Corpus) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Classes of all tokens, the nearest classes before each, and the row of each; every text ends with a token of its own.
+
+    Before its first word, a text has nothing but ends.
+    """
     place, frequent = _find(words.hashes, corpus.frequent)
     own = np.where(frequent, place, len(corpus.frequent) + _endings(words))
     row = np.repeat(np.arange(len(words)), words.counts() + 1)
@@ -76,7 +86,12 @@ def _steps(words: Words, corpus: Corpus) -> tuple[np.ndarray, np.ndarray, np.nda
     inside = np.ones(len(row), bool)
     inside[ends] = False
     classes[inside] = own
-    return classes, np.concatenate([[corpus.classes - 1], classes[:-1]]), row
+    before = [classes]
+    for _ in range(CONTEXT):
+        shifted = np.concatenate([[corpus.classes - 1], before[-1][:-1]])
+        shifted[ends[:-1] + 1] = corpus.classes - 1
+        before.append(shifted)
+    return classes, before[1:], row
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -124,27 +139,28 @@ def measure_corpus(counts: DataFrame, texts: int) -> Corpus:
 
 
 def count_pairs(texts: DataFrame, corpus: Corpus) -> np.ndarray:
-    """How often each class follows each other one: a matrix of fixed size."""
+    """How often each class follows each other one, at each distance: matrices of fixed size."""
     sent = texts.sparkSession.sparkContext.broadcast(corpus)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = sent.value
-        pairs = np.zeros(known.classes**2, np.int64)
+        pairs = np.zeros(CONTEXT * known.classes**2, np.int64)
         for batch in batches:
             for _, _, data, offsets in chunks(batch.column(0)):
                 now, before, _ = _steps(Words(data, offsets, lower=True), known)
-                pairs += np.bincount(before * known.classes + now, minlength=len(pairs))
+                for distance, context in enumerate(before):
+                    pairs += np.bincount((distance * known.classes + context) * known.classes + now, minlength=len(pairs))
         filled = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(pairs[filled])], names=["pair", "n"])
 
     rows = texts.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(corpus.classes**2)
+    out = np.zeros(CONTEXT * corpus.classes**2)
     out[rows["pair"].to_numpy(np.int64)] = rows["n"]
-    return out.reshape(corpus.classes, corpus.classes)
+    return out.reshape(CONTEXT, corpus.classes, corpus.classes)
 
 
 def train_log_bilinear(pairs: np.ndarray, seed: int = 0) -> np.ndarray:
-    """log10 P(class | class before), from counts of pairs, by noise-contrastive estimation."""
+    """P(class | class before), from counts of pairs, by noise-contrastive estimation."""
     n, total = len(pairs), max(pairs.sum(), 1.0)
     rng = np.random.default_rng(seed)
     noise = (pairs.sum(axis=0) + 1) / (pairs.sum() + n)
@@ -157,7 +173,7 @@ def train_log_bilinear(pairs: np.ndarray, seed: int = 0) -> np.ndarray:
     for step in range(1, STEPS + 1):
         context, turn, target, bias = params
         sight = context @ turn
-        is_real = 1 / (1 + np.exp(np.log(against) - bias - sight @ target.T))
+        is_real = 1 / (1 + np.exp(np.minimum(np.log(against) - bias - sight @ target.T, 80)))
         error = real * (1 - is_real) - before * against * is_real
         back = error @ target
         # Rare contexts learn at the pace of common ones: Adam scales each weight's step.
@@ -167,11 +183,46 @@ def train_log_bilinear(pairs: np.ndarray, seed: int = 0) -> np.ndarray:
             params[i] = params[i] + 0.05 * (1 - step / (STEPS + 1)) * (first[i] / (1 - 0.9**step)) / (np.sqrt(second[i] / (1 - 0.99**step)) + 1e-9)
     context, turn, target, bias = params
     scores = context @ turn @ target.T + bias
-    scores -= scores.max(axis=1, keepdims=True)
-    return ((scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)).astype(np.float32)
+    scores = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return (scores / scores.sum(axis=1, keepdims=True)).astype(np.float32)
+
+
+@dataclass(frozen=True)
+class Mixture:
+    """Probabilities of classes after each class before, at each distance, and without any context."""
+
+    after: np.ndarray
+    plain: np.ndarray
+    weights: np.ndarray
+
+    def parts(self, now: np.ndarray, before: list[np.ndarray]) -> np.ndarray:
+        """What each part of the mixture says of each token."""
+        return np.stack([*(table[context, now] for table, context in zip(self.after, before, strict=True)), self.plain[now]])
+
+
+def fit_mixture(texts: DataFrame, corpus: Corpus) -> Mixture:
+    """Train a model for each distance on nine tenths of ``texts``, and weigh them on the rest."""
+    tenth = F.pmod(F.xxhash64("text"), F.lit(10)) == 0
+    pairs = count_pairs(texts.where(~F.coalesce(tenth, F.lit(False))), corpus)
+    plain = (pairs[0].sum(axis=0) + 1) / (pairs[0].sum() + corpus.classes)
+    draft = Mixture(np.stack([train_log_bilinear(p) for p in pairs]), plain, MIXTURES[0])
+    sent = texts.sparkSession.sparkContext.broadcast((corpus, draft))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, model = sent.value
+        for batch in batches:
+            for _, _, data, offsets in chunks(batch.column(0)):
+                now, before, _ = _steps(Words(data, offsets, lower=True), known)
+                parts = model.parts(now, before)
+                fit = [float(np.log(w @ parts).sum()) for w in MIXTURES]
+                yield pa.RecordBatch.from_arrays([pa.array(range(len(fit)), pa.int32()), pa.array(fit)], names=["mixture", "fit"])
+
+    rows = texts.where(tenth).select("text").mapInArrow(run, "mixture int, fit double").groupBy("mixture").agg(F.sum("fit").alias("fit"))
+    best = rows.orderBy(F.desc("fit"), "mixture").first()
+    return Mixture(draft.after, plain, MIXTURES[best["mixture"] if best else 0])
 
 
-def score_texts(docs: DataFrame, counts: DataFrame, corpus: Corpus, model: np.ndarray) -> DataFrame:
+def score_texts(docs: DataFrame, counts: DataFrame, corpus: Corpus, model: Mixture) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score) of each text.
 
     ``base_score`` is the log10 probability of all tokens by their counts plus
@@ -181,7 +232,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, corpus: Corpus, model: np.nd
     sent = docs.sparkSession.sparkContext.broadcast((corpus, model))  # under 20 MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, table = sent.value
+        known, mixture = sent.value
         whole, groups = np.log10(known.tokens + known.distinct + 1), np.log10(known.group_size)
         for batch in batches:
             for start, end, data, offsets in chunks(batch.column(1)):
@@ -195,7 +246,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, corpus: Corpus, model: np.nd
                 own = np.where(grouped, logs - groups[_endings(words)], 0.0)
                 tokens = words.counts() + 1
                 base = np.bincount(owner, logs, n) + np.log10(known.texts + 1) - tokens * whole
-                score = np.bincount(row, table[before, now], n) + np.bincount(owner, own, n)
+                score = np.bincount(row, np.log10(mixture.weights @ mixture.parts(now, before)), n) + np.bincount(owner, own, n)
                 seen = np.bincount(owner, has, n).astype(np.int64) + (known.texts > 0)
                 # Words whose counts are not here, once for each text.
                 rare = np.flatnonzero(~has)
@@ -239,6 +290,5 @@ def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
     training = docs.where(~held_out())
     counts = count_words(training).checkpoint()
     corpus = measure_corpus(counts, training.count())
-    model = train_log_bilinear(count_pairs(training, corpus))
-    return score_texts(docs, counts, corpus, model).select(
+    return score_texts(docs, counts, corpus, fit_mixture(training, corpus)).select(
         "doc_id", held_out().alias("held_out"), "n_tokens", "n_known", F.lit(corpus.tokens).cast("long").alias("train_tokens"), "base_score", "score")

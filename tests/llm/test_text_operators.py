@@ -78,8 +78,8 @@ def test_language_model_beats_counts_and_is_normalised(spark, docs, monkeypatch)
     monkeypatch.setattr(lm_score, "FREQUENT_WORDS", 20)
     counts = lm_score.count_words(docs)
     corpus_ = lm_score.measure_corpus(counts, docs.count())
-    table = lm_score.train_log_bilinear(lm_score.count_pairs(docs, corpus_))
-    assert abs((10.0**table).sum(axis=1) - 1).max() < 1e-4
+    table = lm_score.fit_mixture(docs, corpus_)
+    assert abs(table.after.sum(axis=2) - 1).max() < 1e-4 and abs(table.plain.sum() - 1) < 1e-9 and abs(table.weights.sum() - 1) < 1e-9
     scored = {r.doc_id: r for r in lm_score.score_texts(docs, counts, corpus_, table).collect()}
     assert len(scored) == docs.count() and scored[65].n_tokens == scored[66].n_tokens == 1
     assert all(r.n_known == r.n_tokens == len(word_list(t)) + 1 for i, t, *_ in corpus() for r in [scored[i]])
@@ -89,7 +89,7 @@ def test_language_model_beats_counts_and_is_normalised(spark, docs, monkeypatch)
 def test_language_model_without_training_text(docs, empty):
     counts = lm_score.count_words(empty)
     corpus_ = lm_score.measure_corpus(counts, 0)
-    table = lm_score.train_log_bilinear(lm_score.count_pairs(empty, corpus_))
+    table = lm_score.fit_mixture(empty, corpus_)
     assert {r.n_known for r in lm_score.score_texts(docs, counts, corpus_, table).collect()} == {0}
 
 
