@@ -23,7 +23,8 @@ LEAST_QUALITY = 0.5
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(docs, model, out="_quality").where(F.col("_quality") >= LEAST_QUALITY).drop("_quality")
+    unused = "_".join(["quality", *docs.columns])  # longer than any column's name
+    return score_quality(docs, model, out=unused).where(F.col(unused) >= LEAST_QUALITY).drop(unused)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +33,10 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; rows without an id stay."""
+    """The document with the smallest id of each group of near copies.
+
+    Rows without an id stay. Rows that share an id stay or go together.
+    """
     copies = similar_groups(docs).where("component_id != doc_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
