@@ -128,13 +128,13 @@ def _at_most(counts: DataFrame, rows: int) -> DataFrame:
 def measure_corpus(counts: DataFrame, texts: int) -> Corpus:
     """What all tasks need to know of the word counts."""
     groups = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v")).toPandas()
-    sent = _at_most(counts, SENT_WORDS).select("word", "ending", "n").toPandas()
-    word, n = sent["word"].to_numpy(np.int64).view(np.uint64), sent["n"].to_numpy(np.int64)
+    sent = _at_most(counts, SENT_WORDS).select("word", "ending", "n").toArrow()
+    word, n = sent["word"].to_numpy().view(np.uint64), sent["n"].to_numpy()
     order = np.argsort(word)
     top = np.lexsort((word, -n))[:FREQUENT_WORDS]
     group_size = np.ones(ENDINGS)
     np.add.at(group_size, groups["ending"].to_numpy(np.int64), (groups["n"] + groups["v"]).to_numpy(float))
-    np.subtract.at(group_size, sent["ending"].to_numpy(np.int64)[top], n[top] + 1.0)
+    np.subtract.at(group_size, sent["ending"].to_numpy()[top], n[top] + 1.0)
     return Corpus(int(groups["n"].sum()) + texts, int(groups["v"].sum()) + (texts > 0), np.sort(word[top]), word[order], n[order], group_size, texts)
 
 
@@ -153,9 +153,9 @@ def count_pairs(texts: DataFrame, corpus: Corpus) -> np.ndarray:
         filled = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(pairs[filled])], names=["pair", "n"])
 
-    rows = texts.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    rows = texts.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(CONTEXT * corpus.classes**2)
-    out[rows["pair"].to_numpy(np.int64)] = rows["n"]
+    out[rows["pair"].to_numpy()] = rows["n"].to_numpy()
     return out.reshape(CONTEXT, corpus.classes, corpus.classes)
 
 
