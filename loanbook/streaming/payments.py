@@ -1,4 +1,4 @@
-"""Streams over payments as they come in: matched to their instalments, and watched for silence.
+"""Streams over payments as they come in: counted, matched to their instalments, and watched for silence.
 
 The clock of these streams is ``received_at``, the time at which a payment came
 in. Spark keeps state for 60 days of it and forgets what is older, so state does
@@ -18,6 +18,8 @@ from loanbook.sources import read_table, write_once
 from loanbook.streaming import append_stream, run_available, stream_table, table_glob
 
 WAIT_DAYS = 60
+#: How far behind the newest payment a bank file may be and still count.
+ALLOWED_DELAY = "2 days"
 #: Of two clocks in one query, the later counts. Instalments bring a clock far behind, so payments set the time.
 CLOCK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
 FAR_BEHIND = "3650 days"
@@ -28,6 +30,42 @@ def _clock() -> Column:
     return F.col("received_at").cast("timestamp")
 
 
+def stream_arrivals(payments: DataFrame, totals: str, set_aside: str, checkpoint: str) -> StreamingQuery:
+    """Number and sum of payments by the day on which they came in.
+
+    Each batch adds to ``totals``. Its other rows go to ``set_aside`` with
+    their number of copies, for someone to look at: copies of counted payments,
+    payments over ``ALLOWED_DELAY`` older than the newest one of earlier batches, and payments
+    without a time. Every row that comes in is in one of the two.
+    """
+    rows = payments.select("repayment_id", "paid_date", "amount_paid", "received_at")
+    # Spark forgets payments older than the delay, and from then on leaves out rows of that time.
+    first = rows.where("received_at is not null").withColumn("paid_at", _clock()).withWatermark("paid_at", ALLOWED_DELAY) \
+        .dropDuplicates(["repayment_id", "paid_at"]).drop("paid_at")
+    both = rows.withColumn("counted", F.lit(0)).unionByName(first.withColumn("counted", F.lit(1)))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A counted payment is here twice: as it came in and as counted.
+        kinds = batch.groupBy(*rows.columns).agg(F.sum("counted").alias("counted"), (F.count("*") - 2 * F.sum("counted")).alias("copies")).persist()
+        write_once(kinds.where("copies > 0").drop("counted"), f"{set_aside}/batch={batch_id}")
+        write_once(kinds.where("counted > 0").groupBy(F.to_date("received_at").alias("received_on")).agg(
+            F.sum("counted").alias("payments"), F.sum("amount_paid").alias("collected")), f"{totals}/batch={batch_id}")
+        kinds.unpersist()
+
+    return both.writeStream.outputMode("append").option("checkpointLocation", checkpoint) \
+        .foreachBatch(write).trigger(availableNow=True).start()
+
+
+def arrivals_by_day(spark: SparkSession, totals: str, set_aside: str) -> DataFrame:
+    """(received_on, payments, collected, set_aside) over all batches of ``stream_arrivals``."""
+    counted = spark.read.parquet(totals).select("received_on", "payments", "collected", F.lit(0).cast("long").alias("copies"))
+    others = spark.read.parquet(set_aside).select(F.to_date("received_at").alias("received_on"), "copies")
+    return counted.unionByName(others, allowMissingColumns=True).groupBy("received_on").agg(
+        F.coalesce(F.sum("payments"), F.lit(0)).alias("payments"),
+        F.sum("collected").cast("decimal(22,2)").alias("collected"),
+        F.sum("copies").alias("set_aside"))
+
+
 def stream_payment_matching(instalments: DataFrame, payments: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Match payments to instalments with the same repayment_id that arrive within ``WAIT_DAYS`` of each other.
 
@@ -79,6 +117,14 @@ def stream_silent_loans(payments: DataFrame, repayments: DataFrame, alerts: str,
 
 # (spark, root) jobs.
 
+def payments_by_arrival(spark: SparkSession, root: str) -> DataFrame:
+    """What came in on each day, and how many rows were set aside."""
+    base = run_dir(spark, "stream_payments_by_arrival")
+    payments = stream_table(spark, table_glob(root, "payment_feed"), "payment_feed")
+    run_available(stream_arrivals(payments, f"{base}/totals", f"{base}/set_aside", f"{base}/checkpoint"))
+    return arrivals_by_day(spark, f"{base}/totals", f"{base}/set_aside")
+
+
 def payment_matching(spark: SparkSession, root: str) -> DataFrame:
     """Payments from 2022 on and the instalments due since then, matched as both arrive."""
     base = run_dir(spark, "stream_payment_matching")

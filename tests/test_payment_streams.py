@@ -52,3 +52,21 @@ def test_matches_come_at_once_and_the_rest_after_the_wait(spark, scratch_dir):
     assert outcomes[2] == [(1, "matched"), (2, "unpaid"), (3, "matched")]
     assert outcomes[3] == sorted([*outcomes[2], (5, "no instalment")])
     assert outcomes[4] == [(1, "matched"), (2, "no instalment"), (2, "unpaid"), (3, "matched"), (4, "unpaid"), (5, "no instalment")]
+
+
+def test_arrivals_count_once_and_late_rows_are_set_aside(spark, scratch_dir):
+    source, totals, aside, checkpoint = (f"{scratch_dir}/{n}" for n in ("in", "totals", "aside", "checkpoint"))
+    remembered, arrived = [], 0
+    # A copy within a file, one in the next file, then a payment and a copy from long before, and one just within the delay.
+    for rows in ([(1, 0), (1, 0), (2, 1)], [(2, 1), (3, 1)], [(4, 30), (5, 30)], [(6, 31)], [(7, 2), (1, 0), (8, 29.5)], [(9, 60)], [(10, 60)]):
+        feed(spark, rows, source)
+        query = streams.stream_arrivals(stream_table(spark, source, "payment_feed"), totals, aside, checkpoint)
+        run_available(query)
+        remembered.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+        arrived += len(rows)
+    got = {(r.received_on - START.date()).days: (r.payments, r.set_aside) for r in streams.arrivals_by_day(spark, totals, aside).collect()}
+    assert got == {0: (1, 2), 1: (2, 1), 2: (0, 1), 29: (1, 0), 30: (2, 0), 31: (1, 0), 60: (2, 0)}
+    assert sum(map(sum, got.values())) == arrived
+    late = {(r.repayment_id, r.copies) for r in spark.read.parquet(aside).where("received_at >= '2022-01-03'").collect()}
+    assert late == {(7, 1)}
+    assert remembered[-1] <= 2
