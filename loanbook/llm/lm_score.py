@@ -1,19 +1,20 @@
 """Language-model scores of documents by a log-bilinear neural model.
 
 Word counts and pairs of neighbouring words come from all training documents.
-The most frequent words are classes of their own; the others fall into groups
-by their ending. Two log-bilinear models (Mnih and Hinton, 2007) predict the
+The most frequent words are classes of their own, the more the larger the
+corpus; the others fall into groups by their ending. Two log-bilinear models (Mnih and Hinton, 2007) predict the
 class of a word, one from the word before it, one from the word before that.
 They are trained by noise-contrastive estimation on the pair counts, with the
-expectation over the noise taken exactly, so the cost of training does not
-depend on the size of the corpus. One matrix product each then gives the
+expectation over the noise taken exactly, so the cost of training depends on
+the number of classes only. One matrix product each then gives the
 normalised probabilities of all pairs of classes. Both are mixed with the
 plain frequencies of the classes; the weights are those that suit a tenth of
 the training documents best, which the models have not seen. Within its group,
 a word has its share of the counts.
 
-Only tables of fixed size reach the driver and the executors' broadcasts. The
-counts of rarer words stay distributed and are joined by word.
+The driver and all tasks hold tables over pairs of classes, which grow with the
+cube root of the number of distinct words: 20 MB for a million words, 200 MB
+for a billion. The counts of rarer words stay distributed and are joined by word.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ from pyspark.sql import functions as F
 from loanbook.llm.words import Words, chunks, mix
 from loanbook.session import checkpoint_dir, ship_package
 
-FREQUENT_WORDS = 1000
+#: Words with a class of their own: so many times the sixth root of the number of distinct words.
+CLASS_FACTOR = 150
 ENDINGS = 128
 #: Counts of at most so many words are sent to all tasks; a count takes 16 bytes.
 SENT_WORDS = 250_000
@@ -131,7 +133,7 @@ def measure_corpus(counts: DataFrame, texts: int) -> Corpus:
     sent = _at_most(counts, SENT_WORDS).select("word", "ending", "n").toArrow()
     word, n = sent["word"].to_numpy().view(np.uint64), sent["n"].to_numpy()
     order = np.argsort(word)
-    top = np.lexsort((word, -n))[:FREQUENT_WORDS]
+    top = np.lexsort((word, -n))[:int(CLASS_FACTOR * groups["v"].sum() ** (1 / 6))]
     group_size = np.ones(ENDINGS)
     np.add.at(group_size, groups["ending"].to_numpy(np.int64), (groups["n"] + groups["v"]).to_numpy(float))
     np.subtract.at(group_size, sent["ending"].to_numpy()[top], n[top] + 1.0)
@@ -139,19 +141,19 @@ def measure_corpus(counts: DataFrame, texts: int) -> Corpus:
 
 
 def count_pairs(texts: DataFrame, corpus: Corpus) -> np.ndarray:
-    """How often each class follows each other one, at each distance: matrices of fixed size."""
+    """How often each class follows each other one, at each distance: a matrix for each distance."""
     sent = texts.sparkSession.sparkContext.broadcast(corpus)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = sent.value
-        pairs = np.zeros(CONTEXT * known.classes**2, np.int64)
+        pairs = np.zeros((CONTEXT, known.classes**2), np.int64)
         for batch in batches:
             for _, _, data, offsets in chunks(batch.column(0)):
                 now, before, _ = _steps(Words(data, offsets, lower=True), known)
                 for distance, context in enumerate(before):
-                    pairs += np.bincount((distance * known.classes + context) * known.classes + now, minlength=len(pairs))
+                    pairs[distance] += np.bincount(context * known.classes + now, minlength=known.classes**2)
         filled = np.flatnonzero(pairs)
-        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(pairs[filled])], names=["pair", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(pairs.ravel()[filled])], names=["pair", "n"])
 
     rows = texts.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(CONTEXT * corpus.classes**2)
@@ -229,7 +231,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, corpus: Corpus, model: Mixtu
     one, ``score`` the model's. A null text is empty: only its end is a token.
     Rows that repeat a doc_id are scored together.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((corpus, model))  # under 20 MB
+    sent = docs.sparkSession.sparkContext.broadcast((corpus, model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, mixture = sent.value
