@@ -75,7 +75,7 @@ def test_similar_groups_match_brute_force(docs, empty, size, similarity, tile):
 
 def test_language_model_beats_counts_and_is_normalised(spark, docs, monkeypatch):
     monkeypatch.setattr(lm_score, "SENT_WORDS", 50)  # most counts are joined
-    monkeypatch.setattr(lm_score, "FREQUENT_WORDS", 20)
+    monkeypatch.setattr(lm_score, "CLASS_FACTOR", 8)
     counts = lm_score.count_words(docs)
     corpus_ = lm_score.measure_corpus(counts, docs.count())
     table = lm_score.fit_mixture(docs, corpus_)
