@@ -223,11 +223,6 @@ def stream_score_ingest(source: DataFrame, loans: DataFrame, applicants: DataFra
     """
     loan_ids = loans.select(F.col("loan_id").alias("_lid")).distinct().withColumn("_loan_ok", F.lit(True))
     app_ids = applicants.select(F.col("applicant_id").alias("_aid")).distinct().withColumn("_app_ok", F.lit(True))
-    rows = (
-        source.dropDuplicates(["score_id"])
-        .join(loan_ids, F.col("loan_id") == F.col("_lid"), "left")
-        .join(app_ids, F.col("applicant_id") == F.col("_aid"), "left")
-    )
     checks = [(n, F.coalesce(ok, F.lit(False))) for n, ok in score_rules()]
     checks += [
         ("unknown_loan", F.coalesce(F.col("_loan_ok"), F.lit(False))),
@@ -236,18 +231,23 @@ def stream_score_ingest(source: DataFrame, loans: DataFrame, applicants: DataFra
     rule = None
     for name, ok in checks:
         rule = F.when(~ok, F.lit(name)) if rule is None else rule.when(~ok, F.lit(name))
-    classified = rows.select(*SCORE_COLUMNS, rule.alias("reject_rule"))
     scored_at = F.coalesce(F.col("scored_at"), F.lit(ingest_time).cast("timestamp_ntz"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        ok = batch.filter(F.col("reject_rule").isNull()).withColumn("scored_at", scored_at).select(*SCORE_COLUMNS)
+        # Joined here and not in the stream: Spark cannot cache a batch that comes sorted out of a stream's join.
+        classified = (
+            batch.join(loan_ids, F.col("loan_id") == F.col("_lid"), "left")
+            .join(app_ids, F.col("applicant_id") == F.col("_aid"), "left")
+            .select(*SCORE_COLUMNS, rule.alias("reject_rule"))
+            .persist()
+        )
+        ok = classified.filter(F.col("reject_rule").isNull()).withColumn("scored_at", scored_at).select(*SCORE_COLUMNS)
         write_once(ok, f"{target}/batch={batch_id}")
-        write_once(batch.filter(F.col("reject_rule").isNotNull()), f"{rejects}/batch={batch_id}")
-        batch.unpersist()
+        write_once(classified.filter(F.col("reject_rule").isNotNull()), f"{rejects}/batch={batch_id}")
+        classified.unpersist()
 
     return (
-        classified.writeStream.option("checkpointLocation", checkpoint)
+        source.dropDuplicates(["score_id"]).writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(write)
         .trigger(availableNow=True)
         .start()

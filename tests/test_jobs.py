@@ -212,6 +212,15 @@ def test_loan_append_is_dense_and_idempotent(spark, sf_small, scratch_dir):
     assert append.read_book(spark, target).count() == book.count() + batch.count()
 
 
+def test_score_stream_equals_batch_where_tables_are_too_large_to_broadcast(spark, sf_small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = streaming.stream_score_ingest_job(spark, sf_small).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(got) == sorted(scoring.score_ingest(spark, sf_small).collect())
+
+
 def test_score_ingest_rerun_appends_nothing(spark, sf_small, scratch_dir):
     t = read_portfolio(spark, sf_small, ["ml_scores", "loans", "applicants"])
     args = (t["ml_scores"], t["loans"], t["applicants"], f"{scratch_dir}/scores", f"{scratch_dir}/rejected")
