@@ -8,6 +8,8 @@ after a restart.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,14 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 from loanbook.operators.rows import distinct_rows
 from loanbook.session import run_dir
 from loanbook.sources import read_table, write_once
-from loanbook.streaming import append_stream, run_available, stream_table, table_glob
+from loanbook.streaming import run_available, stream_table, table_glob
 
 WAIT_DAYS = 60
 #: How far behind the newest payment a bank file may be and still count.
 ALLOWED_DELAY = "2 days"
-#: Of two clocks in one query, the later counts. Instalments bring a clock far behind, so payments set the time.
-CLOCK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
-FAR_BEHIND = "3650 days"
 
 
 def _clock() -> Column:
@@ -71,23 +70,57 @@ def stream_payment_matching(instalments: DataFrame, payments: DataFrame, target:
 
     An instalment arrives on its due date. Rows of either side without a match
     come out once the wait is over: 'unpaid' or 'no instalment'. Copies count once.
+
+    The newest payment sets the time. Each batch meets the rows that still waited
+    after the one before and leaves those that wait now for the next, in tables
+    under ``checkpoint``. A row that comes in after its wait is over cannot be
+    told from a copy and is left out.
     """
-    due = instalments.select("repayment_id", "due_date", "amount_due", F.col("due_date").cast("timestamp").alias("due_at")) \
-        .withWatermark("due_at", FAR_BEHIND).dropDuplicates(["repayment_id", "due_at"])
-    paid = payments.select(F.col("repayment_id").alias("paid_id"), "received_at", "amount_paid", _clock().alias("paid_at")) \
-        .withWatermark("paid_at", "0 seconds").dropDuplicates(["paid_id", "paid_at"])
     wait = F.expr(f"INTERVAL {WAIT_DAYS} DAYS")
-    meets = (F.col("repayment_id") == F.col("paid_id")) & (F.col("paid_at") >= F.col("due_at") - wait) & (F.col("paid_at") <= F.col("due_at") + wait)
-    outcome = F.when(F.col("paid_id").isNull(), "unpaid").when(F.col("repayment_id").isNull(), "no instalment").otherwise("matched")
-    found = due.join(paid, meets, "full_outer").select(
-        F.coalesce("repayment_id", "paid_id").alias("repayment_id"), outcome.alias("outcome"), "due_date", "amount_due", "received_at", "amount_paid")
-    spark = instalments.sparkSession
-    before = spark.conf.get(CLOCK_POLICY)
-    spark.conf.set(CLOCK_POLICY, "max")  # the query keeps the setting it starts with
-    try:
-        return append_stream(found, target, checkpoint)
-    finally:
-        spark.conf.set(CLOCK_POLICY, before)
+    due = instalments.select("repayment_id", F.col("due_date").cast("timestamp_ntz").alias("at"), F.col("amount_due").alias("amount"), F.lit(True).alias("is_due"))
+    paid = payments.select("repayment_id", F.col("received_at").alias("at"), F.col("amount_paid").alias("amount"), F.lit(False).alias("is_due"))
+
+    def waits(at: Column, now: dt.datetime | None) -> Column:
+        return F.lit(True) if now is None else at + wait >= F.lit(now).cast("timestamp_ntz")
+
+    def newest(rows: DataFrame) -> dt.datetime | None:
+        return rows.where("not is_due").agg(F.max("at")).first()[0]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where("at is not null").withColumns({"known": F.lit(False), "met": F.lit(False)})
+        if batch_id:
+            waiting = batch.sparkSession.read.parquet(f"{checkpoint}/waiting/batch={batch_id - 1}")
+            rows = rows.where(waits(F.col("at"), newest(waiting))).unionByName(waiting)
+        now = newest(rows)
+
+        def side(rows: DataFrame, of: str, name: str) -> DataFrame:
+            once = rows.where(of).repartition("repayment_id").groupBy("repayment_id", "at").agg(
+                F.min("amount").alias("amount"), F.max("known").alias("known"), F.max("met").alias("met"))
+            return once.select(*[F.col(c).alias(f"{name}_{c}") for c in once.columns])
+
+        near = F.expr("due_repayment_id = paid_repayment_id") & (F.col("paid_at") >= F.col("due_at") - wait) & (F.col("paid_at") <= F.col("due_at") + wait)
+
+        def meet(rows: DataFrame) -> DataFrame:
+            return side(rows, "is_due", "due").join(side(rows, "not is_due", "paid"), near, "full_outer")
+
+        # A pair of rows that both waited before was reported then.
+        news = F.expr("due_at is not null and paid_at is not null and not (due_known and paid_known)")             | F.expr("(due_at is null and not paid_met) or (paid_at is null and not due_met)") & ~waits(F.coalesce("due_at", "paid_at"), now)
+        outcome = F.when(F.col("paid_at").isNull(), "unpaid").when(F.col("due_at").isNull(), "no instalment").otherwise("matched")
+        write_once(meet(rows).where(news).select(
+            F.coalesce("due_repayment_id", "paid_repayment_id").alias("repayment_id"), outcome.alias("outcome"), F.to_date("due_at").alias("due_date"),
+            F.col("due_amount").alias("amount_due"), F.col("paid_at").alias("received_at"), F.col("paid_amount").alias("amount_paid")), f"{target}/batch={batch_id}")
+
+        # What waiting rows may have met is at most one more wait old.
+        recent = meet(rows.where(waits(F.col("at") + wait, now)))
+
+        def left(name: str, other: str) -> Column:
+            return F.struct(*[F.col(f"{name}_{c}").alias(c) for c in ("repayment_id", "at", "amount")], F.lit(name == "due").alias("is_due"),
+                            F.lit(True).alias("known"), (F.col(f"{name}_met") | F.col(f"{other}_at").isNotNull()).alias("met"))
+
+        waiting = recent.select(F.inline(F.array(left("due", "paid"), left("paid", "due")))).where(F.col("at").isNotNull() & waits(F.col("at"), now))
+        write_once(waiting, f"{checkpoint}/waiting/batch={batch_id}")
+
+    return due.unionByName(paid).writeStream.option("checkpointLocation", checkpoint)         .foreachBatch(write).trigger(availableNow=True).start()
 
 
 def stream_silent_loans(payments: DataFrame, repayments: DataFrame, alerts: str, checkpoint: str) -> StreamingQuery:
@@ -130,7 +163,7 @@ def payment_matching(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "stream_payment_matching")
     instalments = stream_table(spark, table_glob(root, "repayments"), "repayments").where("due_date >= '2022-01-01'")
     run_available(stream_payment_matching(instalments, stream_table(spark, table_glob(root, "payment_feed"), "payment_feed"), f"{base}/out", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/out")
+    return spark.read.parquet(f"{base}/out").drop("batch")
 
 
 def silent_loans(spark: SparkSession, root: str) -> DataFrame:

@@ -54,6 +54,18 @@ def test_matches_come_at_once_and_the_rest_after_the_wait(spark, scratch_dir):
     assert outcomes[4] == [(1, "matched"), (2, "no instalment"), (2, "unpaid"), (3, "matched"), (4, "unpaid"), (5, "no instalment")]
 
 
+def test_a_payment_behind_the_newest_one_still_finds_its_instalment(spark, scratch_dir):
+    source, due_source, out, checkpoint = (f"{scratch_dir}/{n}" for n in ("in", "due", "out", "checkpoint"))
+    instalments(spark, [(1, 1, 30)]).write.parquet(due_source)
+    for rows in ([(9, 50)], [(1, 40)]):
+        feed(spark, rows, source)
+        query = streams.stream_payment_matching(
+            stream_table(spark, due_source, "repayments"), stream_table(spark, source, "payment_feed"), out, checkpoint)
+        run_available(query)
+    assert [(r.repayment_id, r.outcome) for r in spark.read.parquet(out).collect()] == [(1, "matched")]
+    assert not query.lastProgress["stateOperators"]  # waiting rows lie in tables, not in the memory of executors
+
+
 def test_arrivals_count_once_and_late_rows_are_set_aside(spark, scratch_dir):
     source, totals, aside, checkpoint = (f"{scratch_dir}/{n}" for n in ("in", "totals", "aside", "checkpoint"))
     remembered, arrived = [], 0
