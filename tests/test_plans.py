@@ -58,3 +58,17 @@ def test_filters_reach_the_scan(spark, sf_small):
     plan = plan_of(analytics.outstanding_principal(spark, sf_small))
     rep_scans = [line for line in plan.splitlines() if "repayments.parquet" in line]
     assert any("PushedFilters: [IsNotNull(paid_date), LessThanOrEqual(paid_date" in line for line in rep_scans)
+
+
+def _planned(spark, df_of) -> list[str]:
+    """Lines of the plan as Spark makes it without adapting it while it runs; these show reused exchanges."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df_of()._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_borrower_history_sums_repayments_where_they_lie(spark, sf_small):
+    plan = _planned(spark, lambda: analytics.borrower_history_at_application(spark, sf_small))
+    assert not [line for line in plan if re.search(r"hashpartitioning\(loan_id#\d+L, due_date#\d+, paid_date", line)]
