@@ -69,6 +69,12 @@ def _planned(spark, df_of) -> list[str]:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def test_payment_allocation_moves_repayments_twice_for_three_uses(spark, sf_small):
+    plan = _planned(spark, lambda: analytics.payment_allocation(spark, sf_small))
+    moved = [line for line in plan if "REPARTITION_BY_COL" in line]
+    assert len([line for line in moved if "ReusedExchange" not in line]) == 2
+
+
 def test_borrower_history_sums_repayments_where_they_lie(spark, sf_small):
     plan = _planned(spark, lambda: analytics.borrower_history_at_application(spark, sf_small))
     assert not [line for line in plan if re.search(r"hashpartitioning\(loan_id#\d+L, due_date#\d+, paid_date", line)]
