@@ -16,6 +16,7 @@ from compare import diff_rows, duck
 from loanbook import streaming
 from loanbook.operators import servicing
 from loanbook.plans import analytics, portfolio, scoring
+from loanbook.schema import FEEDS
 from loanbook.sources import read_portfolio, read_table
 from loanbook.sql import reference_sql
 from portfolio_fixture import frame
@@ -128,6 +129,7 @@ def skewed_root(spark, tmp_path_factory):
         "credit_bureau": frame(spark, "credit_bureau", bureau),
         "loans": frame(spark, "loans", loans),
         "repayments": frame(spark, "repayments", reps),
+        **{name: spark.createDataFrame([], schema) for name, schema in FEEDS.items()},
         "ml_scores": frame(spark, "ml_scores", []),
     }
     for name, df in tables.items():
