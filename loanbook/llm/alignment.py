@@ -5,10 +5,14 @@ tokens before it form a group; between any two neighbouring ends of either one,
 exactly one token of each overlaps. Aligning texts is therefore merging two
 sorted lists of ends.
 
-The ends of many texts are laid end to end, and the merge is divided by merge
+Words recur, so texts are cut into stretches between which neither tokenizer
+has a token. Each distinct stretch is encoded and aligned once and remembered
+for a while; a text's alignment is that of its stretches in order.
+
+The ends of many stretches are laid end to end, and the merge is divided by merge
 paths: a binary search along each diagonal of the merge finds how many ends of
 either list come before it. That cuts the merge into pieces of equal work,
-whatever the texts' lengths. Pieces are merged independently; each finds the
+whatever the stretches' lengths. Pieces are merged independently; each finds the
 overlaps that end in it. Groups that a boundary between pieces cuts are stitched
 by counting common ends over all pieces.
 
@@ -21,6 +25,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +43,10 @@ from loanbook.session import checkpoint_dir, run_dir
 PIECE = 1 << 16
 #: Pairs of ids sent to all tasks, some 40 MB in memory; rarer ones are joined.
 SENT_PAIRS = 500_000
-#: Stretches of text whose tokens a worker remembers, and how long they may be.
-REMEMBERED, REMEMBERED_CHARS = 300_000, 40
+#: Characters of distinct stretches whose alignment a worker remembers, some 100 MB in memory.
+REMEMBERED = 3_000_000
+#: Stretches that tokenizer A reads as one text, which costs less than one by one.
+JOINED = 1000
 #: Neither vocabulary has a token that holds a character followed by a space, and what follows is split alike after any character.
 _STRETCHES = re.compile(r"(?<=\S)(?= +\S)")
 
@@ -67,32 +74,60 @@ class Pair:
         self.sizes = [np.array(list(map(len, table)), np.int64) for table in (self.bytes_a, self.bytes_b)]
         # Ids as text, followed by what can stand behind them in a list of groups.
         self.written = [[np.array([f"{i}{mark}" for i in range(len(table))], object) for mark in ",|;"] for table in (self.bytes_a, self.bytes_b)]
-        self.known: dict[str, tuple[list[int], list[int]]] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start without remembered stretches."""
+        self.known: dict[str, int] = {}
+        self.chars = 0
+        self.groups: list[str] = []
+        self.counts, self.links, self.bounds = np.zeros((0, 4), np.int64), np.zeros(0, np.int64), np.zeros(1, np.int64)
+
+    def _encode_a(self, parts: list[str], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all stretches by A, and how many each has; ``lengths`` are in bytes."""
+        joined, start = [], 0
+        for i, part in enumerate(parts, 1):
+            # White space at the end of a text would be split otherwise before another stretch.
+            if i - start == JOINED or i == len(parts) or part[-1].isspace():
+                joined.append("".join(parts[start:i]))
+                start = i
+        ids = _flat([e.ids for e in self.a.encode_batch_fast(joined, add_special_tokens=False)])
+        ends, wanted = np.cumsum(self.sizes[0][ids]), np.cumsum(lengths)
+        last = np.searchsorted(ends, wanted)
+        if len(ends) and ends[-1] == wanted[-1] and (ends[last] == wanted).all():
+            return ids, np.diff(last, prepend=-1)
+        own = [e.ids for e in self.a.encode_batch_fast(parts, add_special_tokens=False)]  # A changes some text
+        return _flat(own), np.array(list(map(len, own)))
+
+    def encode(self, parts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Ids of all stretches by A and by B, and how many each stretch has; none if the tokens of either do not spell it.
+
+        Stretches start with a space, which B adds itself.
+        """
+        raw = [p.encode() for p in parts]
+        b = self.b.encode([p[1:] for p in parts], num_threads=1)
+        coded = [self._encode_a(parts, np.array(list(map(len, raw)))), (_flat(b), np.array(list(map(len, b))))]
+        same = np.ones(len(parts), bool)
+        for table, sizes, (ids, counts) in zip((self.bytes_a, self.bytes_b), self.sizes, coded, strict=True):
+            spelled = b"".join(map(table.__getitem__, ids.tolist()))
+            ends = np.append(0, np.cumsum(sizes[ids]))[np.append(0, np.cumsum(counts))].tolist()
+            same &= [spelled[i:j] == r for i, j, r in zip(ends[:-1], ends[1:], raw, strict=True)]
+        return [ids[np.repeat(same, counts)] for ids, counts in coded], [counts * same for _, counts in coded]
+
+    def look_up(self, parts: list[str]) -> np.ndarray:
+        """Where the alignment of each stretch is remembered; new ones are aligned first."""
+        if new := [p for p in dict.fromkeys(parts) if p not in self.known]:
+            counts, groups, links = _aligned(self, *self.encode(new))
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+            self.chars += sum(map(len, new))
+            self.groups += groups
+            self.counts, self.links = np.concatenate([self.counts, counts]), np.concatenate([self.links, links])
+            self.bounds = np.append(0, np.cumsum(self.counts[:, 3]))
+        return np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
 
-    def _encode(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
-        """Ids by A and B of texts that start with a space, which B adds itself."""
-        a = [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
-        return list(zip(a, self.b.encode([t[1:] for t in texts], num_threads=1), strict=True))
 
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
-        """Ids of a space and ``text``; none if the tokens of either do not spell it."""
-        full = f" {text}"
-        parts = _STRETCHES.split(full)
-        if new := [p for p in dict.fromkeys(parts) if p not in self.known]:
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known, new = {}, list(dict.fromkeys(parts))
-            own = dict(zip(new, self._encode(new), strict=True))
-            self.known |= {p: ids for p, ids in own.items() if len(p) <= REMEMBERED_CHARS}
-        else:
-            own = {}
-        a, b = [], []
-        for part in parts:
-            one, other = own.get(part) or self.known[part]
-            a += one
-            b += other
-        want = full.encode()
-        same = b"".join(map(self.bytes_a.__getitem__, a)) == want and b"".join(map(self.bytes_b.__getitem__, b)) == want
-        return (a, b) if same else ([], [])
+def _flat(lists: list[list[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(lists), np.int64, sum(map(len, lists)))
 
 
 @lru_cache(maxsize=2)
@@ -169,33 +204,56 @@ def align(docs: DataFrame, a: bytes, b: bytes, text: str = "text") -> DataFrame:
     def compute(texts: pa.Array) -> list[pa.Array]:
         pair, done = _pair(*sent.value), []
         for start, end, _, _ in chunks(texts):
-            coded = [pair.encode(t) if t else ([], []) for t in texts[start:end].to_pylist()]
-            done.append(_aligned(pair, coded))
-        kinds = [pa.int64()] * 4 + [pa.string(), pa.list_(pa.int64()), pa.list_(pa.int32())]
-        return [pa.array([x for part in done for x in part[i]], kind) for i, kind in enumerate(kinds)]
+            done.append(_aligned_texts(pair, texts[start:end].to_pylist()))
+            if pair.chars > REMEMBERED:
+                pair.forget()
+        return [pa.concat_arrays(column) for column in zip(*done, strict=True)]
 
     new = [StructField(n, LongType()) for n in ("n_a", "n_b", "n_groups", "n_links")] \
         + [StructField("groups", StringType()), StructField("pairs", ArrayType(LongType(), False)), StructField("times", ArrayType(IntegerType(), False))]
     return add_columns(docs, text, new, compute).drop(text)
 
 
-def _aligned(pair: Pair, coded: list[tuple[list[int], list[int]]]) -> list[list]:
-    """The new columns of ``align`` for some texts, given their ids by A and B."""
-    ids = [np.array([i for row in coded for i in row[s]], np.int64) for s in (0, 1)]
-    sizes = [np.array([len(row[s]) for row in coded]) for s in (0, 1)]
+def _aligned(pair: Pair, ids: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, list[str], np.ndarray]:
+    """Alignment of stretches, given their ids by A and B and how many each has.
+
+    Returns the numbers of tokens of A, tokens of B, groups and overlaps of
+    each stretch, its groups as text, and the id pairs of all overlaps in order
+    of the stretches.
+    """
+    count = len(counts[0])
     if not len(ids[0]):
-        return [[0] * len(coded)] * 4 + [[""] * len(coded)] + [[[]] * len(coded)] * 2
+        return np.zeros((count, 4), np.int64), [""] * count, np.zeros(0, np.int64)
     over_a, over_b, *groups = overlaps(*(np.cumsum(pair.sizes[s][ids[s]]) for s in (0, 1)))
-    rows = [np.repeat(np.arange(len(coded)), n) for n in sizes]
+    rows = [np.repeat(np.arange(count), n) for n in counts]
     row = rows[0][over_a]
-    width = len(pair.bytes_b)
-    keys, times = np.unique(row * (len(pair.bytes_a) * width) + ids[0][over_a] * width + ids[1][over_b], return_counts=True)
-    of, keys = np.divmod(keys, len(pair.bytes_a) * width)
-    bounds = np.searchsorted(of, np.arange(1, len(coded)))
-    edges = np.searchsorted(rows[0], np.arange(len(coded) + 1))
-    counted = [groups[0][j - 1] - groups[0][i] + 1 if j > i else 0 for i, j in zip(edges[:-1], edges[1:], strict=True)]
-    return [list(sizes[0]), list(sizes[1]), counted, list(np.bincount(row, minlength=len(coded))),
-            _written(pair, ids, groups, rows, len(coded)), np.split(keys, bounds), np.split(times.astype(np.int32), bounds)]
+    links = (ids[0][over_a] * len(pair.bytes_b) + ids[1][over_b])[np.argsort(row, kind="stable")]
+    first = np.append(True, groups[0][1:] != groups[0][:-1])  # a group's first token of A
+    counted = [np.bincount(r, minlength=count) for r in (rows[0][first], row)]
+    return np.stack([*counts, *counted], axis=1), _written(pair, ids, groups, rows, count), links
+
+
+def _aligned_texts(pair: Pair, texts: list[str | None]) -> list[pa.Array]:
+    """The new columns of ``align`` for some texts."""
+    split = [_STRETCHES.split(f" {t}") if t else [] for t in texts]
+    row = np.repeat(np.arange(len(texts)), list(map(len, split)))
+    at = pair.look_up(list(chain.from_iterable(split)))
+    strange = np.zeros(len(texts), bool)
+    strange[row[pair.counts[at, 0] == 0]] = True  # a stretch is not spelled by its tokens
+    at, row = at[~strange[row]], row[~strange[row]]
+    bounds = np.searchsorted(row, np.arange(len(texts) + 1))
+    totals = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(pair.counts[at], axis=0)])[bounds]
+    own = at.tolist()
+    groups = [";".join(map(pair.groups.__getitem__, own[i:j])) for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
+    # The overlaps of all stretches, each text's after those of the one before.
+    counts = pair.counts[at, 3]
+    place = np.repeat(pair.bounds[at] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    width = len(pair.bytes_a) * len(pair.bytes_b)
+    keys, times = np.unique(np.repeat(row * width, counts) + pair.links[place], return_counts=True)
+    of, keys = np.divmod(keys, width)
+    ends = pa.array(np.searchsorted(of, np.arange(len(texts) + 1)), pa.int32())
+    return [*(pa.array(n) for n in np.diff(totals, axis=0).T.copy()), pa.array(groups, pa.string()),
+            pa.ListArray.from_arrays(ends, pa.array(keys)), pa.ListArray.from_arrays(ends, pa.array(times.astype(np.int32)))]
 
 
 def pair_counts(aligned: DataFrame, vocabulary_b: int) -> DataFrame:

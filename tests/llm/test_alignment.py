@@ -54,6 +54,19 @@ def test_alignment_matches_a_direct_walk(spark):
     assert alignment.with_pair_counts(aligned.limit(0), pairs.limit(0)).count() == 0
 
 
+def test_recurring_stretches_are_aligned_once(monkeypatch):
+    rng = random.Random(5)
+    pair = alignment.Pair(*alignment.read_vocabularies())
+    texts = TEXTS + ["".join(rng.choices(["a", "the", " ", "  ", "\n", "\t", "\x00", "\x1c", "\x85", "\u3000", "▁", "漢", "'s", " thing"], k=rng.randint(0, 40))) for _ in range(400)]
+    first = alignment._aligned_texts(pair, texts)
+    for i, text in enumerate(texts):
+        a, b, groups, links = direct(pair, text)
+        assert [c[i].as_py() for c in first[:5]] == [len(a), len(b), len(groups), len(links), ";".join(groups)], text
+    monkeypatch.setattr(pair, "encode", None)  # nothing is left to encode
+    again = alignment._aligned_texts(pair, texts[::-1])
+    assert [c.to_pylist()[::-1] for c in again] == [c.to_pylist() for c in first]
+
+
 def test_pieces_of_a_merge_do_not_change_it():
     rng = np.random.default_rng(1)
     for _ in range(200):
